@@ -98,3 +98,23 @@ def sync_telemetry_job(spark: SparkSession, tables: str) -> DataFrame:
     load_environment(spark, paths["environment_readings"],
                      read_table(spark, tables, "environment_readings"))
     return tel.table_row_counts(spark, paths)
+
+
+def stream_detections_append_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the detections table into a fresh stored table; returns the result."""
+    from tidepool.streaming.telemetry import single_file_source, stream_detections_append
+
+    root = new_run_dir(spark, "detections_stream")
+    stream_detections_append(spark, single_file_source(tables, "detections.parquet"), f"{root}/table",
+                             f"{root}/checkpoint")
+    return spark.read.schema(DETECTIONS_STORED).parquet(f"{root}/table").select(*tel.DETECTION_COLUMNS)
+
+
+def stream_voltage_merge_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream reader voltage into a fresh merged table; returns the result."""
+    from tidepool.streaming.telemetry import single_file_source, stream_voltage_merge
+
+    root = new_run_dir(spark, "voltage_stream")
+    stream_voltage_merge(spark, single_file_source(tables, "reader_voltage.parquet"), f"{root}/table",
+                         f"{root}/checkpoint")
+    return spark.read.schema(VOLTAGE_STORED).parquet(f"{root}/table").select(*tel.VOLTAGE_COLUMNS)
