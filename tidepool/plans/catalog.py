@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators import catalog as cat
+from tidepool.operators import records as rec
 from tidepool.operators.sync_plans import plan_json_sync, plan_upsert
+from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
 
@@ -101,3 +103,35 @@ def collection_bodies(collections: DataFrame) -> DataFrame:
 def collection_sync_plan(collections: DataFrame, current: DataFrame) -> DataFrame:
     """create / replace / skip per collection against the feature service's state."""
     return plan_json_sync(collection_bodies(collections), current, "id", "body")
+
+
+# --------------------------------------------------------------------------
+# Metadata records
+# --------------------------------------------------------------------------
+
+
+
+def catalog_records_job(spark, tables):
+    records = rec.catalog_records(_resources(spark, tables), _datasets(spark, tables))
+    return rec.override_contact(records)
+
+
+def render_iso_records_job(spark, tables):
+    return rec.render_iso_records(catalog_records_job(spark, tables))
+
+
+def validate_iso_records_job(spark, tables):
+    return rec.validate_iso_records(render_iso_records_job(spark, tables))
+
+
+def write_catalog_objects_job(spark, tables):
+    root = new_run_dir(spark, "catalog_objects")
+    return rec.write_objects(render_iso_records_job(spark, tables), root)
+
+
+def dataset_metadata_structure_job(spark, tables):
+    """One row: the merged type of every dataset's metadata document."""
+    meta = F.try_parse_json(F.col("metadata"))
+    return (_datasets(spark, tables).where(meta.isNotNull())
+            .agg(F.schema_of_variant_agg(meta).alias("structure"),
+                 F.count(F.lit(1)).alias("n_documents")))
