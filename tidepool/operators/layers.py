@@ -45,6 +45,30 @@ def dataset_registrations(hierarchy: DataFrame, version: str) -> DataFrame:
 
 
 def resource_registrations(hierarchy: DataFrame) -> DataFrame:
-    """One catalogue resource per layer."""
-    return hierarchy.select(F.col("resource_id").alias("id"), "dataset_id",
-                            F.col("resource").alias("title"), "uri", "kind")
+    """One catalogue resource per resource id.
+
+    Layers of equal mapset, name and type in different locations share an
+    id; the one from the first location (by name) is registered.
+    """
+    cols = ["dataset_id", "resource", "uri", "kind", "location"]
+    return (hierarchy.groupBy(F.col("resource_id").alias("id"))
+            .agg(F.min_by(F.struct(*cols), F.struct("location", "uri")).alias("r"))
+            .select("id", "r.dataset_id", F.col("r.resource").alias("title"), "r.uri", "r.kind"))
+
+
+def registration_rows(hierarchy: DataFrame, version: str) -> DataFrame:
+    """Desired catalogue rows: one dataset per (mapset, dataset id) and one
+    resource per layer, each with the fields sent on create and the narrower
+    fields sent on update (JSON text).  Datasets sort before resources so
+    they are registered first."""
+    datasets = dataset_registrations(hierarchy, version)
+    ds_rows = datasets.select(
+        F.lit(0).alias("order"), F.lit("dataset").alias("kind"), "id",
+        F.to_json(F.struct("id", "title", "version")).alias("create_fields"),
+        F.to_json(F.struct("title", "version")).alias("update_fields"))
+    resources = resource_registrations(hierarchy)
+    rs_rows = resources.select(
+        F.lit(1).alias("order"), F.lit("resource").alias("kind"), "id",
+        F.to_json(F.struct("id", "dataset_id", "title", "uri", "kind")).alias("create_fields"),
+        F.to_json(F.struct("title", "uri")).alias("update_fields"))
+    return ds_rows.unionByName(rs_rows)
