@@ -38,14 +38,17 @@ def harvest_snapshot(spark: SparkSession, harvested: DataFrame, root: str) -> di
     return record
 
 
-def report(current: DataFrame, filters: Iterable[str], as_of: _dt.date | str) -> DataFrame:
+def report(current: DataFrame, filters: Iterable[str], as_of: _dt.date | str,
+           ordered: bool = True) -> DataFrame:
     """The enriched report, filtered by date and by any of ``filters``,
-    deduplicated and ordered by date (newest first), then title."""
+    deduplicated and (with ``ordered``) ordered by date, newest first, then title."""
     rows = pubs.enriched(current).select(*REPORT_COLUMNS)
     rows = pubs.published_before(rows, as_of)
     rows = pubs.filter_any_of(rows, filters)
-    return (rows.distinct()
-            .orderBy(F.col("pub_date").desc_nulls_last(), F.col("main_title").asc_nulls_last()))
+    rows = rows.distinct()
+    if not ordered:
+        return rows
+    return rows.orderBy(F.col("pub_date").desc_nulls_last(), F.col("main_title").asc_nulls_last())
 
 
 def write_report(spark: SparkSession, current: DataFrame, filters: Iterable[str],
@@ -57,7 +60,8 @@ def write_report(spark: SparkSession, current: DataFrame, filters: Iterable[str]
     """
     seen, kept = Observation("report_input"), Observation("report_output")
     source = current.observe(seen, F.count(F.lit(1)).alias("n"))
-    out = report(source, filters, as_of).observe(kept, F.count(F.lit(1)).alias("n"))
+    # Files carry no order; readers sort, so the write skips the global sort.
+    out = report(source, filters, as_of, ordered=False).observe(kept, F.count(F.lit(1)).alias("n"))
     record = publish_tables(spark, root, {"publication_report": out})
     counts = {"total": seen.get["n"], "kept": kept.get["n"]}
     counts["filtered_out"] = counts["total"] - counts["kept"]
