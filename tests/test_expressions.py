@@ -164,3 +164,18 @@ def test_text_analysis():
     assert analyze_value("The Brown-Trout of Åland") == ["brown", "trout", "aland"]
     assert analyze_value("Café  déjà 2x") == ["cafe", "deja", "2x"]
     assert analyze_value(None) == []
+
+
+def test_group_row_number_matches_window(spark):
+    from pyspark.sql import Window
+
+    from tidepool.operators.ranking import group_row_number
+
+    # Made-up rows: one hot group and a few small ones, with ties broken by id.
+    rows = [("hot", f"name{i % 50:03d}", i) for i in range(400)] + [("cold", "b", 1), ("cold", "a", 2), ("x", None, 3)]
+    df = spark.createDataFrame(rows, "g string, name string, id int")
+    order = [F.col("name").asc_nulls_first(), F.col("id").asc()]
+    got = {(r.g, r.id): r.n for r in group_row_number(df, ["g"], order, ranges=7).collect()}
+    want = {(r.g, r.id): r.n for r in
+            df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want

@@ -14,11 +14,12 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from tidepool.functions.geometry import bbox
+from tidepool.operators.ranking import group_row_number
 
 DESCRIPTION_TYPE = "array<struct<descriptionType:string,lang:string,description:string>>"
 RIGHTS_TYPE = "array<struct<lang:string,rights:string,rightsURI:string>>"
@@ -319,10 +320,9 @@ def contacts_by_role(contributions: DataFrame) -> DataFrame:
     """
     exploded = contributions.select("dataset_id", "individualname", "email", "employee_id",
                                     F.explode("roles").alias("role")).where(F.col("role").isNotNull())
-    w = Window.partitionBy("dataset_id", "role").orderBy(
-        F.col("individualname").asc_nulls_first(), F.col("email").asc_nulls_first(),
-        F.col("employee_id").asc_nulls_first())
-    numbered = exploded.withColumn("n", F.row_number().over(w))
+    order = [F.col("individualname").asc_nulls_first(), F.col("email").asc_nulls_first(),
+             F.col("employee_id").asc_nulls_first()]
+    numbered = group_row_number(exploded, ["dataset_id", "role"], order, "n")
     base = F.concat(F.lower(F.substring("role", 1, 1)), F.expr("substring(role, 2)"))
     key = F.when(F.col("n") >= 2, F.concat(base, F.lit("_"), F.col("n").cast("string"))).otherwise(base)
     return numbered.select("dataset_id", key.alias("contact_key"), "individualname", "email")
