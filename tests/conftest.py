@@ -55,12 +55,12 @@ def normalize(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, normalize(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
         return tuple(sorted((normalize(k), normalize(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
     return v
 
 
