@@ -12,7 +12,7 @@ import struct
 import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 # Box used for resources without an extent: the whole globe in lon/lat.
 DEFAULT_BBOX = (-180.0, -90.0, 180.0, 90.0)
@@ -116,3 +116,87 @@ def point_wkb_value(x: float, y: float, srid: int | None = None) -> bytes:
     if srid is None:
         return struct.pack("<BIdd", 1, 1, x, y)
     return struct.pack("<BIIdd", 1, 1 | _EWKB_SRID, srid, x, y)
+
+
+# --------------------------------------------------------------------------
+# WKT and points to WKB
+# --------------------------------------------------------------------------
+
+_WKT_TYPES = {"POINT": 1, "LINESTRING": 2, "POLYGON": 3, "MULTIPOINT": 4, "MULTILINESTRING": 5,
+              "MULTIPOLYGON": 6}
+
+
+def _coords(text: str) -> list[tuple[float, float]]:
+    out = []
+    for pair in text.split(","):
+        parts = pair.strip().strip("()").split()
+        out.append((float(parts[0]), float(parts[1])))
+    return out
+
+
+def _split_top(body: str) -> list[str]:
+    """Split '(a),(b)' at commas outside parentheses, returning inner texts."""
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(body):
+        if ch == "(":
+            if depth == 0:
+                start = i + 1
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+            if depth == 0:
+                parts.append(body[start:i])
+    return parts
+
+
+def wkt_to_wkb_value(text: str | None) -> bytes | None:
+    """Little-endian 2D WKB of a WKT point, line, polygon or multi-geometry; None if unreadable."""
+    if text is None:
+        return None
+    try:
+        head, _, rest = text.strip().partition("(")
+        kind = _WKT_TYPES[head.strip().upper()]
+        body = "(" + rest
+
+        def points(pts):
+            return struct.pack("<I", len(pts)) + b"".join(struct.pack("<dd", x, y) for x, y in pts)
+
+        def polygon(inner):
+            rings = _split_top(inner)
+            return struct.pack("<I", len(rings)) + b"".join(points(_coords(r)) for r in rings)
+
+        inner = _split_top(body)[0]
+        if kind == 1:
+            (x, y), = _coords(inner)
+            return struct.pack("<BIdd", 1, 1, x, y)
+        if kind == 2:
+            return struct.pack("<BI", 1, 2) + points(_coords(inner))
+        if kind == 3:
+            return struct.pack("<BI", 1, 3) + polygon(inner)
+        if kind == 4:
+            pts = _coords(inner)
+            return struct.pack("<BII", 1, 4, len(pts)) + b"".join(struct.pack("<BIdd", 1, 1, x, y) for x, y in pts)
+        if kind == 5:
+            lines = _split_top(inner)
+            return struct.pack("<BII", 1, 5, len(lines)) + b"".join(
+                struct.pack("<BI", 1, 2) + points(_coords(ln)) for ln in lines)
+        polys = _split_top(inner)
+        return struct.pack("<BII", 1, 6, len(polys)) + b"".join(struct.pack("<BI", 1, 3) + polygon(p) for p in polys)
+    except (KeyError, ValueError, IndexError, struct.error):
+        return None
+
+
+@pandas_udf(BinaryType())
+def _footprint_or_point(wkt: pd.Series, lon: pd.Series, lat: pd.Series) -> pd.Series:
+    out = []
+    for w, x, y in zip(wkt, lon, lat):
+        g = wkt_to_wkb_value(w) if isinstance(w, str) and w.strip() else None
+        if g is None and x is not None and y is not None and x == x and y == y:
+            g = struct.pack("<BIdd", 1, 1, float(x), float(y))
+        out.append(g)
+    return pd.Series(out, dtype=object)
+
+
+def geometry_wkb(footprint_wkt: Column, lon: Column, lat: Column) -> Column:
+    """WKB of the footprint when it is readable WKT, else of the point (lon, lat)."""
+    return _footprint_or_point(footprint_wkt, lon.try_cast("double"), lat.try_cast("double"))
