@@ -179,3 +179,17 @@ def test_group_row_number_matches_window(spark):
     want = {(r.g, r.id): r.n for r in
             df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_array_literal_round_trip(spark):
+    from tidepool.operators.services import from_array_literal, to_array_literal
+
+    rows = [(["a", "b"],), (["plain, comma", 'say "hi"', "back\\slash"],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "arr array<string>")
+    out = df.select("arr", to_array_literal(F.col("arr")).alias("t")).select(
+        "arr", "t", from_array_literal(F.col("t")).alias("back")).collect()
+    assert out[0].t == '{"a","b"}'
+    for r in out:
+        assert r.back == (r.arr or [])
+    plain = spark.createDataFrame([("{a,b}",), ("{}",)], "t string").select(from_array_literal(F.col("t")).alias("a"))
+    assert [r.a for r in plain.collect()] == [["a", "b"], []]
