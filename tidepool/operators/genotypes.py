@@ -52,13 +52,13 @@ def encode_alleles(pairs: DataFrame) -> DataFrame:
 
 
 def pivot_genotypes(pairs: DataFrame, id_cols: Sequence[str], genes: Sequence[str],
-                    order_col: str = "row_no") -> DataFrame:
+                    order_cols: Sequence[str] = ("row_no",)) -> DataFrame:
     """One row per sample with ``<gene>_Allele1`` and ``<gene>_Allele2``, in
     source row order.  ``genes`` is the marker panel, passed explicitly so
     the pivot needs no extra pass to find its columns."""
     wide = (pairs.groupBy(*id_cols).pivot("gene", list(genes))
             .agg(F.first("allele1").alias("Allele1"), F.first("allele2").alias("Allele2")))
-    return wide.orderBy(order_col)
+    return wide.orderBy(*order_cols)
 
 
 def call_code(allele: Column) -> Column:
