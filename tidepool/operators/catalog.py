@@ -326,3 +326,18 @@ def contacts_by_role(contributions: DataFrame) -> DataFrame:
     base = F.concat(F.lower(F.substring("role", 1, 1)), F.expr("substring(role, 2)"))
     key = F.when(F.col("n") >= 2, F.concat(base, F.lit("_"), F.col("n").cast("string"))).otherwise(base)
     return numbered.select("dataset_id", key.alias("contact_key"), "individualname", "email")
+
+
+# --------------------------------------------------------------------------
+# Map listings
+# --------------------------------------------------------------------------
+
+def map_listing(maps: DataFrame, map_type: str, predicate: str | Column | None = None) -> DataFrame:
+    """Maps of one type passing the caller's predicate (SQL text or a Column):
+    id, title, description (null as empty text) and url, ordered by title."""
+    rows = maps.where(F.col("map_type") == F.lit(map_type))
+    if predicate is not None:
+        rows = rows.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+    return (rows.select("id", "title", F.coalesce(F.col("description"), F.lit("")).alias("description"),
+                        F.col("uri").alias("url"))
+            .orderBy(F.col("title").asc_nulls_last(), F.col("id")))
