@@ -25,7 +25,11 @@ PARENT_COLUMNS = ["identifier", "main_title", "abstract", "publication_date", "r
                   "contributors", "status", "created_at", "modified_at"]
 
 
-def current_records(harvested: DataFrame) -> DataFrame:
+# Columns that decide which version of a record is current.
+VERSION_ORDER = ["modified_at", "reference", "main_title"]
+
+
+def current_records(harvested: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per identifier: the latest version of each record.
 
     The winner has the greatest ``modified_at``; ties go to the greatest
@@ -33,13 +37,18 @@ def current_records(harvested: DataFrame) -> DataFrame:
     over a struct is a plain aggregate, so Spark combines map-side before
     the shuffle and a record that arrives many times never crowds one task.
     Rows without identifier are dropped.
+
+    ``columns`` limits the carried columns to what the caller needs (the
+    version-order columns are always read); Catalyst cannot prune fields out
+    of the aggregated struct, so this keeps large unused columns such as
+    abstracts out of the scan.
     """
-    cols = harvested.columns
+    cols = harvested.columns if columns is None else list(dict.fromkeys(
+        ["identifier", *columns, *VERSION_ORDER]))
     return (harvested
             .where(F.col("identifier").isNotNull())
             .groupBy("identifier")
-            .agg(F.max_by(F.struct(*cols),
-                          F.struct("modified_at", "reference", "main_title")).alias("r"))
+            .agg(F.max_by(F.struct(*cols), F.struct(*VERSION_ORDER)).alias("r"))
             .select("r.*"))
 
 

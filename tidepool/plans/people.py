@@ -44,5 +44,5 @@ def person_id_coverage_job(spark, tables):
 
 
 def publications_per_person_job(spark, tables):
-    current = current_records(read_table(spark, tables, "publications"))
+    current = current_records(read_table(spark, tables, "publications"), ["contributors"])
     return people.publications_per_person(_employees(spark, tables), current)

@@ -77,8 +77,9 @@ REPORT_FILTERS = ("pub_instance_type=academicarticle", "pub_instance_type=academ
 REPORT_AS_OF = "2026-01-01"
 
 
-def current_publications(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.current_records(read_table(spark, tables, "publications"))
+def current_publications(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """Current records, carrying only ``columns`` (all when None)."""
+    return pubs.current_records(read_table(spark, tables, "publications"), columns)
 
 
 def harvest_publications_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,32 +90,32 @@ def harvest_publications_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publication_identifier_rows_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.identifier_rows(current_publications(spark, tables))
+    return pubs.identifier_rows(current_publications(spark, tables, ["additional_identifiers"]))
 
 
 def publication_reference_fields_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.reference_fields(current_publications(spark, tables))
+    return pubs.reference_fields(current_publications(spark, tables, ["reference"]))
 
 
 def publication_dates_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.publication_dates(current_publications(spark, tables))
+    return pubs.publication_dates(current_publications(spark, tables, ["publication_date"]))
 
 
 def contributor_citation_names_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.contributor_citation_names(current_publications(spark, tables))
+    return pubs.contributor_citation_names(current_publications(spark, tables, ["contributors"]))
 
 
 def publication_author_lists_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.author_lists(current_publications(spark, tables))
+    return pubs.author_lists(current_publications(spark, tables, ["contributors"]))
 
 
 def publication_source_ids_job(spark: SparkSession, tables: str) -> DataFrame:
-    return pubs.source_ids(current_publications(spark, tables))
+    return pubs.source_ids(current_publications(spark, tables, ["additional_identifiers"]))
 
 
 def publication_published_before_job(spark: SparkSession, tables: str,
                                      as_of: str = "2024-06-30") -> DataFrame:
-    dated = pubs.publication_dates(current_publications(spark, tables))
+    dated = pubs.publication_dates(current_publications(spark, tables, ["publication_date"]))
     return pubs.published_before(dated, as_of).select("identifier", "pub_date")
 
 
@@ -124,7 +125,7 @@ ANY_OF_PAIRS = ("pub_instance_type=AcademicArticle", "print_issn=1504-3312",
 
 def publication_filter_any_of_job(spark: SparkSession, tables: str,
                                   pairs: Iterable[str] = ANY_OF_PAIRS) -> DataFrame:
-    current = current_publications(spark, tables)
+    current = current_publications(spark, tables, ["reference"])
     rows = current.select("*", *pubs.reference_field_columns())
     return pubs.filter_any_of(rows, pairs).select("identifier", "pub_instance_type", "print_issn")
 
@@ -142,7 +143,7 @@ def publication_facet_search_job(spark: SparkSession, tables: str,
                                  params: dict | None = None) -> DataFrame:
     params = FACET_PARAMS if params is None else params
     pubs.validate_facets(params)
-    current = current_publications(spark, tables)
+    current = current_publications(spark, tables, ["reference", "publication_date", "status"])
     rows = current.select("*", *pubs.reference_field_columns(), *pubs.publication_date_columns())
     return (pubs.facet_search(rows, params)
             .select("identifier", "pub_instance_type", "context_type", "status", "pub_date"))
@@ -150,7 +151,7 @@ def publication_facet_search_job(spark: SparkSession, tables: str,
 
 def latest_distinct_publications_job(spark: SparkSession, tables: str,
                                      limit: int | None = 100) -> DataFrame:
-    current = current_publications(spark, tables)
+    current = current_publications(spark, tables, ["main_title", "status", "publication_date"])
     rows = current.select("main_title", "status", *pubs.publication_date_columns())
     return pubs.latest_distinct(rows, ["main_title", "pub_date", "status"],
                                 "pub_date", "main_title", limit)
@@ -159,7 +160,9 @@ def latest_distinct_publications_job(spark: SparkSession, tables: str,
 def publication_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write the report as a new version and return it, in report order."""
     root = new_run_dir(spark, "publication_report")
-    record, _counts = write_report(spark, current_publications(spark, tables),
+    needed = ["main_title", "status", "reference", "publication_date", "contributors",
+              "additional_identifiers"]
+    record, _counts = write_report(spark, current_publications(spark, tables, needed),
                                    REPORT_FILTERS, REPORT_AS_OF, root)
     return (spark.read.parquet(record["tables"]["publication_report"])
             .orderBy(F.col("pub_date").desc_nulls_last(), F.col("main_title").asc_nulls_last()))
