@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.functions.text import analyze
+from tidepool.session import materialize
 
 # BM25 parameters.
 BM25_K1 = 1.2
@@ -50,22 +51,25 @@ def search_name_index(index: DataFrame, queries: DataFrame, k: int = 10,
                       k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
     """Top ``k`` taxa per query by BM25 over ``index``; ties by smaller taxon id.
 
-    ``queries`` has one column ``query``.  Candidates are the postings of the
-    query's distinct terms; scores are summed per (query, taxon) and the
-    rank filter is planned as a window group limit, so each task keeps only
-    its local top ``k`` per query before the final shuffle.
+    ``queries`` has one column ``query``.  Each distinct query gets a numeric
+    id (materialised once, so the id is stable), candidates are the postings
+    of the query's distinct terms, scores are summed per (query id, taxon)
+    on 64-bit keys, and the rank filter is planned as a window group limit,
+    so each task keeps only its local top ``k`` per query before the final
+    shuffle.  Query texts are joined back to the ``k`` hits at the end.
     """
-    stats = index.select("taxon_id", "doc_len").distinct().agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avgdl"))
-    q_terms = (queries.select("query", F.explode(F.array_distinct(analyze(F.col("query")))).alias("term"))
+    n_docs, avgdl = index.select("taxon_id", "doc_len").distinct().agg(
+        F.count(F.lit(1)), F.avg("doc_len")).first()
+    ids = materialize(queries.select("query").distinct().withColumn("qid", F.monotonically_increasing_id()),
+                      "query_ids")
+    q_terms = (ids.select("qid", F.explode(F.array_distinct(analyze(F.col("query")))).alias("term"))
                .distinct())
     hits = q_terms.join(index, "term")
-    n_docs, avgdl = stats.first()
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.lit(float(avgdl)))
     scored = (hits.withColumn("s", idf * F.col("tf") * F.lit(k1 + 1.0) / norm)
-              .groupBy("query", "taxon_id").agg(F.sum("s").alias("score")))
-    w = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("taxon_id").asc())
-    return (scored.withColumn("hit_rank", F.row_number().over(w))
-            .where(F.col("hit_rank") <= k)
+              .groupBy("qid", "taxon_id").agg(F.sum("s").alias("score")))
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("taxon_id").asc())
+    top = scored.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k)
+    return (top.join(ids, "qid")
             .select("query", F.col("hit_rank").cast("int"), "taxon_id", "score"))

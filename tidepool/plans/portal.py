@@ -48,7 +48,7 @@ def web_metrics_breakdown_job(spark, tables):
 
 def snapshot_portal_job(spark, tables, url_prefix: str = DATASET_URL_PREFIX):
     """Replace the four portal tables together; returns per-table row counts."""
-    packages = read_table(spark, tables, "packages").checkpoint()
+    packages = read_table(spark, tables, "packages")
     metrics = read_table(spark, tables, "web_metrics")
     root = new_run_dir(spark, "portal")
     record = publish_tables(spark, root, {

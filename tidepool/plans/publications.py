@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tidepool.operators import publications as pubs
-from tidepool.session import new_run_dir
+from tidepool.session import materialize, new_run_dir
 from tidepool.sinks.versioned import mark_successful_run, publish_tables
 from tidepool.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def harvest_snapshot(spark: SparkSession, harvested: DataFrame, root: str) -> di
     The current records are checkpointed first so both tables come from
     one evaluation of the harvest.
     """
-    current = pubs.current_records(harvested).checkpoint()
+    current = materialize(pubs.current_records(harvested), "current_publications")
     record = publish_tables(spark, root, {
         "publications": pubs.parent_table(current),
         "publications__additional_identifiers": pubs.identifier_rows(current),

@@ -93,3 +93,18 @@ def is_local(path: str) -> bool:
 
 __all__ = ["build_session", "checkpoint_dir", "ensure_checkpoint_dir", "new_run_dir",
            "local_path", "is_local", "SESSION_DEFAULTS"]
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder below the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but evaluates the plan exactly
+    once (a reliable checkpoint of an unpersisted plan evaluates it twice),
+    which matters for plans with side effects such as requests or object
+    writes, and for values that must not change between two reads
+    (generated ids, partition numbers).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

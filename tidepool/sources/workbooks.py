@@ -17,6 +17,8 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidepool.session import materialize
+
 CELL_SCHEMA = "file string, row int, col int, value string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -119,7 +121,7 @@ def scan_workbooks(spark: SparkSession, path_glob: str, sheet: str | int = 0, he
     """Data rows of the chosen sheet (the same sheet for header and data) as
     text columns named by the repaired header, with the file and the 1-based
     source row number ``row_no`` (which keeps duplicate samples apart)."""
-    cells = workbook_cells(spark, path_glob, sheet).checkpoint()
+    cells = materialize(workbook_cells(spark, path_glob, sheet), "workbook_cells")
     names = repaired_headers(cells, header_row, first_pair_col)
     columns = [r.name for r in names.select("name", "col").groupBy("name").agg(F.min("col").alias("c"))
                .orderBy("c").collect()]
