@@ -193,3 +193,30 @@ def test_array_literal_round_trip(spark):
         assert r.back == (r.arr or [])
     plain = spark.createDataFrame([("{a,b}",), ("{}",)], "t string").select(from_array_literal(F.col("t")).alias("a"))
     assert [r.a for r in plain.collect()] == [["a", "b"], []]
+
+
+def test_child_tables_and_json_lists(spark):
+    from tidepool.operators.portal import child_tables, explode_json_list
+
+    df = spark.createDataFrame([("p1", ["a", None, "b"], '{"items": [{"x": 1}, {"x": 2, "y": "z"}]}'),
+                                ("p2", None, "not json")],
+                               "id string, tagList array<string>, doc string")
+    tables = child_tables(df, "id", "pkg")
+    rows = sorted((r.parent_id, r.list_idx, r.value) for r in tables["pkg__tag_list"].collect())
+    assert rows == [("p1", 0, "a"), ("p1", 2, "b")]
+    items = explode_json_list(df, "doc", "$.items", "struct<x:int,y:string>", ["id"]).collect()
+    assert [(r.id, r.pos, r.x, r.y) for r in items] == [("p1", 0, 1, None), ("p1", 1, 2, "z")]
+
+
+def test_cascade_search_and_xml_text(spark):
+    from tidepool.operators.catalog import cascade_search, xml_search_text
+
+    datasets = spark.createDataFrame([("d1", "Wild salmon"), ("d2", "Moss")], "id string, title string")
+    resources = spark.createDataFrame([("r1", "d1", "Counts"), ("r2", "d2", "salmon map"), ("r3", "d2", "Other")],
+                                      "id string, dataset_id string, title string")
+    tables = spark.createDataFrame([("t1", "r1"), ("t2", "r3"), ("t3", "r2")], "name string, resource_id string")
+    kept, children = cascade_search(datasets, resources, tables, "salmon")
+    assert sorted(r.resource_id for r in kept.collect()) == ["r1", "r2"]
+    assert sorted(r.name for r in children.collect()) == ["t1", "t3"]
+    x = spark.createDataFrame([("<a> Hello <b>big\n world</b></a>",)], "x string")
+    assert x.select(xml_search_text(F.col("x"))).first()[0] == "Hello big world"

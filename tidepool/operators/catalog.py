@@ -341,3 +341,19 @@ def map_listing(maps: DataFrame, map_type: str, predicate: str | Column | None =
     return (rows.select("id", "title", F.coalesce(F.col("description"), F.lit("")).alias("description"),
                         F.col("uri").alias("url"))
             .orderBy(F.col("title").asc_nulls_last(), F.col("id")))
+
+
+def cascade_search(datasets: DataFrame, resources: DataFrame, tables: DataFrame,
+                   text: str) -> tuple[DataFrame, DataFrame]:
+    """Resources whose own or dataset title contains ``text``, and then only
+    the child tables (``tables.resource_id``) of those resources."""
+    kept = search_resources(resources, datasets, text)
+    children = tables.join(kept.select(F.col("resource_id").alias("_rid")),
+                           tables["resource_id"] == F.col("_rid"), "left_semi")
+    return kept, children
+
+
+def xml_search_text(xml: Column) -> Column:
+    """All text nodes of an XML document joined by spaces, white space collapsed."""
+    text = F.array_join(F.xpath(xml, F.lit("//text()")), " ")
+    return F.trim(F.regexp_replace(text, r"\s+", " "))

@@ -167,3 +167,34 @@ def metrics_breakdown(metrics: DataFrame) -> DataFrame:
     rows = metrics.where((F.col("query_kind") == "breakdown") & F.col("breakdown").isin(*BREAKDOWNS))
     return rows.select("site_id", F.col("breakdown").alias("dimension"),
                        F.get("dimensions", 0).alias("value"), *_positional("breakdown", False))
+
+
+# --------------------------------------------------------------------------
+# Child tables and JSON lists
+# --------------------------------------------------------------------------
+
+def child_tables(df: DataFrame, key: str, table: str = "parent") -> dict[str, DataFrame]:
+    """Each array column becomes a child table ``<table>__<column>`` with the
+    parent key, the zero-based ``list_idx`` and a row id (SHA-256 of table,
+    key and position), one row per non-null element; struct elements become
+    columns."""
+    out = {}
+    for f in df.schema.fields:
+        if not isinstance(f.dataType, ArrayType):
+            continue
+        name = f"{table}__{snake_case(f.name)}"
+        rows = df.select(F.col(key).alias("parent_id"),
+                         F.posexplode(F.col(f"`{f.name}`")).alias("list_idx", "value")).where(F.col("value").isNotNull())
+        row_id = F.sha2(F.concat_ws("|", F.lit(name), F.col("parent_id").cast("string"),
+                                    F.col("list_idx").cast("string")), 256)
+        element = (F.col("value.*") if isinstance(f.dataType.elementType, StructType) else F.col("value"))
+        out[name] = rows.select(row_id.alias("row_id"), "parent_id", F.col("list_idx").cast("bigint"), element)
+    return out
+
+
+def explode_json_list(df: DataFrame, col: str, path: str, element_ddl: str, keep: list[str]) -> DataFrame:
+    """The JSON list at ``path`` of ``col`` as rows (``pos`` is the zero-based
+    position) with the element's fields as columns; unparsable documents or
+    missing lists give no rows."""
+    items = F.try_variant_get(F.try_parse_json(F.col(col)), path, f"array<{element_ddl}>")
+    return df.select(*keep, F.posexplode(items).alias("pos", "e")).select(*keep, "pos", "e.*")
