@@ -8,7 +8,7 @@ digits: ``989.001045759829``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Exactly two runs of hexadecimal digits separated by one dot, nothing else
 # (\A and \z anchor the whole string; '$' would also match before a newline).
@@ -30,3 +30,23 @@ def tag_decimal(tag: Column) -> Column:
     # lpad would cut values longer than the pad width, so pad only short ones.
     right_padded = F.when(F.length(right_dec) >= 12, right_dec).otherwise(F.lpad(right_dec, 12, "0"))
     return F.when(valid, F.concat(left_dec, F.lit("."), right_padded))
+
+
+def add_tag_decimal(df: DataFrame, tag: str = "tag", out: str = "tag_decimal") -> DataFrame:
+    """``df`` with the decimal form of column ``tag`` added as ``out``.
+
+    The same rule as :func:`tag_decimal`, evaluated in stages so the
+    pattern test and each conversion run once per row (Catalyst keeps
+    projections apart rather than repeat a costly expression).
+    """
+    t = F.col(tag)
+    staged = (df.withColumn("_tag_left", F.substring_index(t, ".", 1))
+              .withColumn("_tag_right", F.substring_index(t, ".", -1))
+              .withColumn("_tag_ok", t.rlike(TAG_PATTERN)
+                          & (F.length(F.ltrim(F.col("_tag_left"), F.lit("0"))) <= _MAX_HEX_DIGITS)
+                          & (F.length(F.ltrim(F.col("_tag_right"), F.lit("0"))) <= _MAX_HEX_DIGITS))
+              .withColumn("_tag_l", F.when(F.col("_tag_ok"), F.conv(F.col("_tag_left"), 16, 10)))
+              .withColumn("_tag_r", F.when(F.col("_tag_ok"), F.conv(F.col("_tag_right"), 16, 10))))
+    padded = F.when(F.length("_tag_r") >= 12, F.col("_tag_r")).otherwise(F.lpad("_tag_r", 12, "0"))
+    return staged.withColumn(out, F.when(F.col("_tag_ok"), F.concat("_tag_l", F.lit("."), padded))).drop(
+        "_tag_left", "_tag_right", "_tag_ok", "_tag_l", "_tag_r")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.functions.tags import tag_decimal
+from tidepool.functions.tags import add_tag_decimal
 
 DETECTION_KEY = ("tag", "detected_at")
 DETECTION_COLUMNS = ["tag", "detected_at", "site", "reader", "antenna", "fetched_at"]
@@ -23,7 +23,7 @@ ENVIRONMENT_COLUMNS = ["site", "read_at", "water_temperature", "water_level", "c
 
 
 def with_tag_decimal(detections: DataFrame) -> DataFrame:
-    return detections.withColumn("tag_decimal", tag_decimal(F.col("tag")))
+    return add_tag_decimal(detections, "tag", "tag_decimal")
 
 
 def first_fetched_detections(detections: DataFrame) -> DataFrame:
