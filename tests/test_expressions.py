@@ -220,3 +220,19 @@ def test_cascade_search_and_xml_text(spark):
     assert sorted(r.name for r in children.collect()) == ["t1", "t3"]
     x = spark.createDataFrame([("<a> Hello <b>big\n world</b></a>",)], "x string")
     assert x.select(xml_search_text(F.col("x"))).first()[0] == "Hello big world"
+
+
+def test_utc_fields_ignore_session_zone(spark):
+    import datetime as dt
+
+    from tidepool.functions.time import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 12, 31, 23, 30),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        # The instant stays 2024-12-31 23:30 UTC; Tokyo local time is already 2025.
+        r = df.select(utc_date(F.col("ts")).alias("d"), F.year("ts").alias("local_year")).first()
+        assert r.d == dt.date(2024, 12, 31) and r.local_year == 2025
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

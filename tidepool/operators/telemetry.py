@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.functions.tags import add_tag_decimal
+from tidepool.functions.time import utc_date
 
 DETECTION_KEY = ("tag", "detected_at")
 DETECTION_COLUMNS = ["tag", "detected_at", "site", "reader", "antenna", "fetched_at"]
@@ -135,10 +136,10 @@ def incremental_environment(readings: DataFrame, per_site: bool = False,
 
 
 def detections_with_partitions(detections: DataFrame) -> DataFrame:
-    """Add year, month and day of detection (UTC) for a partitioned layout."""
-    ts = F.col("detected_at")
-    return detections.select("*", F.year(ts).alias("year"), F.month(ts).alias("month"),
-                             F.dayofmonth(ts).alias("day"))
+    """Add year, month and day of detection in UTC for a partitioned layout."""
+    day = utc_date(F.col("detected_at"))
+    return detections.select("*", F.year(day).alias("year"), F.month(day).alias("month"),
+                             F.dayofmonth(day).alias("day"))
 
 
 def table_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

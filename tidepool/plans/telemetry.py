@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as tel
 from tidepool.session import new_run_dir
 from tidepool.sinks.keyed import append_new_keys, export_partitioned, merge_by_key
@@ -20,8 +21,8 @@ VOLTAGE_STORED = SCHEMAS["reader_voltage"] + ", read_year int"
 
 def load_detections(spark: SparkSession, target: str, fetched: DataFrame) -> None:
     """Append detections once per (tag, detected_at), with their decimal tag."""
-    batch = tel.sync_detections(fetched).withColumn("detected_month",
-                                                    F.date_format("detected_at", "yyyy-MM"))
+    batch = tel.sync_detections(fetched).withColumn(
+        "detected_month", F.date_format(utc_date(F.col("detected_at")), "yyyy-MM"))
     append_new_keys(spark, target, batch, list(tel.DETECTION_KEY), "detected_at",
                     ["detected_month"], DETECTIONS_STORED)
 
@@ -29,7 +30,7 @@ def load_detections(spark: SparkSession, target: str, fetched: DataFrame) -> Non
 def merge_voltage(spark: SparkSession, target: str, fetched: DataFrame) -> None:
     """Merge reader voltage by (site, read_at); later fetches replace earlier ones."""
     batch = (tel.merged_reader_voltage(fetched)
-             .withColumn("read_year", F.year("read_at")))
+             .withColumn("read_year", F.year(utc_date(F.col("read_at")))))
     merge_by_key(spark, target, batch, list(tel.VOLTAGE_KEY), ["site", "read_year"], VOLTAGE_STORED)
 
 
