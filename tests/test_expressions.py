@@ -236,3 +236,23 @@ def test_utc_fields_ignore_session_zone(spark):
         assert r.d == dt.date(2024, 12, 31) and r.local_year == 2025
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_append_incremental_cursor_and_boundary(spark):
+    import datetime as dt
+    import tempfile
+
+    from tidepool.sinks.keyed import append_incremental
+
+    t = dt.datetime(2024, 1, 1)
+    h = dt.timedelta(hours=1)
+    target = tempfile.mkdtemp(prefix="inc-") + "/table"
+    first = spark.createDataFrame([("a", t, 1.0), ("a", t + h, 2.0)], "site string, read_at timestamp, v double")
+    assert append_incremental(spark, target, first, "read_at", ["site", "read_at"]) == 2
+    # Made-up second batch: an old row, a repeat at the cursor, a new key at the cursor, a newer row.
+    second = spark.createDataFrame([("a", t, 9.0), ("a", t + h, 9.0), ("b", t + h, 3.0), ("a", t + 2 * h, 4.0)],
+                                   "site string, read_at timestamp, v double")
+    assert append_incremental(spark, target, second, "read_at", ["site", "read_at"]) == 2
+    assert append_incremental(spark, target, second, "read_at", ["site", "read_at"]) == 0
+    rows = sorted((r.site, r.read_at, r.v) for r in spark.read.parquet(target).collect())
+    assert rows == [("a", t, 1.0), ("a", t + h, 2.0), ("a", t + 2 * h, 4.0), ("b", t + h, 3.0)]

@@ -103,3 +103,41 @@ def export_partitioned(df: DataFrame, target: str, partition_cols: Sequence[str]
     partitions it contains (dynamic partition overwrite)."""
     (clustered(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(target))
+
+
+def append_incremental(spark: SparkSession, target: str, batch: DataFrame, cursor_col: str,
+                       keys: Sequence[str], schema: str | None = None) -> int:
+    """Append the rows of one batch at or after the stored cursor, once per key.
+
+    The cursor is the greatest ``cursor_col`` stored so far.  Rows before it
+    are dropped; rows at it are dropped when their key is already stored
+    (only the boundary is checked, with a filter the scan can push down).
+    Within the batch one row per key is kept (smallest by the remaining
+    columns).  Returns the number of rows appended.
+    """
+    columns = batch.columns
+    rank = [c for c in columns if c not in keys]
+    one_per_key = (batch.groupBy(*keys)
+                   .agg(F.min_by(F.struct(*columns), F.struct(*rank)).alias("r")).select("r.*"))
+    if path_exists(spark, target):
+        reader = spark.read.schema(schema) if schema else spark.read
+        stored = reader.parquet(target)
+        cursor = stored.agg(F.max(cursor_col)).first()[0]
+    else:
+        stored, cursor = None, None
+    fresh = one_per_key
+    if cursor is not None:
+        fresh = fresh.where(F.col(cursor_col) >= F.lit(cursor))
+        boundary = stored.where(F.col(cursor_col) == F.lit(cursor)).select(*keys)
+        fresh = fresh.join(boundary, _null_safe_keys(fresh, boundary, keys), "left_anti")
+    staged = spark.read.schema(fresh.schema).parquet(_stage(spark, fresh))
+    n = staged.count()
+    if n:
+        staged.select(*columns).write.mode("append").parquet(target)
+    return n
+
+
+def _stage(spark: SparkSession, df: DataFrame) -> str:
+    path = new_run_dir(spark, "increment")
+    df.write.parquet(path)
+    return path
