@@ -164,7 +164,7 @@ def metrics_timeseries(metrics: DataFrame) -> DataFrame:
 
 def metrics_breakdown(metrics: DataFrame) -> DataFrame:
     """(dimension, value, five metrics) rows for the six breakdowns stacked together."""
-    rows = metrics.where((F.col("query_kind") == "breakdown") & F.col("breakdown").isin(*BREAKDOWNS))
+    rows = metrics.where(F.col("query_kind") == "breakdown")
     return rows.select("site_id", F.col("breakdown").alias("dimension"),
                        F.get("dimensions", 0).alias("value"), *_positional("breakdown", False))
 
