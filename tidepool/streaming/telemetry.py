@@ -44,30 +44,34 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def stream_detections_append(spark: SparkSession, source: str, target: str, checkpoint: str,
-                             lateness: _dt.timedelta = _dt.timedelta(days=365),
-                             max_files: int | None = None) -> None:
-    """Append arriving detections once per (tag, detected_at), then stop.
-
-    Rows older than the stored maximum detection time minus ``lateness``
-    are late and dropped; the bound also limits how far back each batch
-    checks for stored keys.  Processes everything available, then stops.
+def stream_append(spark: SparkSession, source: str, table: str, target: str, checkpoint: str,
+                  load, time_col: str, lateness: _dt.timedelta, max_files: int | None = None) -> None:
+    """Resumable append of arriving rows of ``table`` through ``load(spark,
+    target, rows)``, which must skip keys already stored; then stop.
+
+    Rows older than the stored maximum of ``time_col`` minus ``lateness``
+    are late and dropped, which also bounds how far back each micro-batch
+    looks for stored keys.  The maximum is kept next to the table and
+    advanced after each micro-batch; a replayed micro-batch appends nothing.
     """
     mark_path = f"{target}_watermark.json"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         text = read_text_file(spark, mark_path)
-        stored_max = _dt.datetime.fromisoformat(json.loads(text)["max_detected_at"]) if text else None
-        rows = batch
-        if stored_max is not None:
-            rows = rows.where(F.col("detected_at") >= F.lit(stored_max - lateness))
-        load_detections(spark, target, rows)
-        newest = batch.agg(F.max("detected_at")).first()[0]
+        stored_max = _dt.datetime.fromisoformat(json.loads(text)["max"]) if text else None
+        batch.persist()
+        try:
+            rows = batch
+            if stored_max is not None:
+                rows = rows.where(F.col(time_col) >= F.lit(stored_max - lateness))
+            load(spark, target, rows)
+            newest = batch.agg(F.max(time_col)).first()[0]
+        finally:
+            batch.unpersist()
         if newest is not None and (stored_max is None or newest > stored_max):
-            write_text_file(spark, mark_path, json.dumps({"max_detected_at": newest.isoformat()}),
-                            overwrite=True)
+            write_text_file(spark, mark_path, json.dumps({"max": newest.isoformat()}), overwrite=True)
 
-    query = (_read_stream(spark, source, "detections", max_files).writeStream
+    query = (_read_stream(spark, source, table, max_files).writeStream
              .foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -75,11 +79,26 @@ def stream_detections_append(spark: SparkSession, source: str, target: str, chec
     _run_available(query)
 
 
+def stream_detections_append(spark: SparkSession, source: str, target: str, checkpoint: str,
+                             lateness: _dt.timedelta = _dt.timedelta(days=365),
+                             max_files: int | None = None) -> None:
+    """Append arriving detections once per (tag, detected_at), then stop."""
+    stream_append(spark, source, "detections", target, checkpoint, load_detections, "detected_at",
+                  lateness, max_files)
+
+
 def stream_voltage_merge(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files: int | None = None) -> None:
     """Merge arriving reader-voltage files by (site, read_at), then stop."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge_voltage(spark, target, batch)
+        finally:
+            batch.unpersist()
+
     query = (_read_stream(spark, source, "reader_voltage", max_files).writeStream
-             .foreachBatch(lambda batch, batch_id: merge_voltage(spark, target, batch))
+             .foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
