@@ -14,6 +14,8 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
+from tidepool.session import ship_code
+
 # Box used for resources without an extent: the whole globe in lon/lat.
 DEFAULT_BBOX = (-180.0, -90.0, 180.0, 90.0)
 
@@ -105,6 +107,7 @@ def _hex_wkb_bbox(texts: pd.Series) -> pd.Series:
 def bbox(extent: Column, default: tuple[float, float, float, float] | None = DEFAULT_BBOX) -> Column:
     """Bounding box of a hex WKB column; ``default`` when the extent is null,
     null when it cannot be read."""
+    ship_code()
     parsed = _hex_wkb_bbox(extent)
     if default is None:
         return parsed
@@ -199,4 +202,5 @@ def _footprint_or_point(wkt: pd.Series, lon: pd.Series, lat: pd.Series) -> pd.Se
 
 def geometry_wkb(footprint_wkt: Column, lon: Column, lat: Column) -> Column:
     """WKB of the footprint when it is readable WKT, else of the point (lon, lat)."""
+    ship_code()
     return _footprint_or_point(footprint_wkt, lon.try_cast("double"), lat.try_cast("double"))

@@ -108,3 +108,35 @@ def materialize(df, name: str):
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_code(spark: SparkSession | None = None, packages: tuple[str, ...] = ("tidepool",)) -> None:
+    """Make ``packages`` importable in the Python workers of ``spark``.
+
+    UDFs and Arrow functions defined in a package are pickled by reference,
+    so each worker must import the package.  The package folders are zipped
+    once per process and added with ``addPyFile``; later calls are free.
+    """
+    import importlib
+    import zipfile
+    from pathlib import Path
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    for name in packages:
+        if (app, name) in _SHIPPED:
+            continue
+        module = importlib.import_module(name)
+        root = Path(module.__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="tidepool-code-")) / f"{name}.zip"
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for path in root.rglob("*"):
+                if path.is_file() and "__pycache__" not in path.parts:
+                    zf.write(path, Path(name) / path.relative_to(root))
+        spark.sparkContext.addPyFile(str(archive))
+        _SHIPPED.add((app, name))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import ship_code
+
 # Declared schemas of the raw tables, as Spark DDL.
 SCHEMAS: dict[str, str] = {
     "detections": "tag string, detected_at timestamp, site string, reader string, "
@@ -59,6 +61,7 @@ def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = Non
 
     Selecting columns here lets the scan read only those column chunks.
     """
+    ship_code(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -17,7 +17,7 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.session import materialize
+from tidepool.session import materialize, ship_code
 
 CELL_SCHEMA = "file string, row int, col int, value string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -74,6 +74,7 @@ def workbook_cells_value(path: str, content: bytes, sheet: str | int) -> list[tu
 def workbook_cells(spark: SparkSession, path_glob: str, sheet: str | int = 0) -> DataFrame:
     """Cells of one sheet of every matching workbook; a workbook that cannot
     be read gives no cells."""
+    ship_code(spark)
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
