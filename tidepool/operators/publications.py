@@ -145,14 +145,8 @@ def contributor_citation_names(current: DataFrame) -> DataFrame:
             .withColumn("citation_name", F.expr(citation_name_sql("name"))))
 
 
-def author_list_columns(col: str = "contributors") -> list[Column]:
-    """Author line 'A, B & C' and raw names joined by ', ', per record.
-
-    Computed over the record's own contributor list with higher-order
-    functions: no explode, no regrouping, no shuffle.  Contributors without
-    a citation name are left out; order is by sequence, then list position.
-    """
-    items = f"""array_sort(filter(transform(
+def _author_items_sql(col: str) -> str:
+    return f"""array_sort(filter(transform(
             try_variant_get(try_parse_json({col}), '$', 'array<variant>'),
             (c, i) -> named_struct(
                 'seq', try_variant_get(c, '$.sequence', 'int'),
@@ -164,6 +158,9 @@ def author_list_columns(col: str = "contributors") -> list[Column]:
                        WHEN a.seq IS NULL THEN 1 WHEN b.seq IS NULL THEN -1
                        WHEN a.seq < b.seq THEN -1 WHEN a.seq > b.seq THEN 1
                        WHEN a.pos < b.pos THEN -1 WHEN a.pos > b.pos THEN 1 ELSE 0 END)"""
+
+
+def _author_line_columns(items: str) -> list[Column]:
     cits = f"transform({items}, x -> x.cit)"
     names = f"transform({items}, x -> x.name)"
     n = f"coalesce(size({items}), 0)"
@@ -175,8 +172,32 @@ def author_list_columns(col: str = "contributors") -> list[Column]:
             F.expr(n).cast("int").alias("n_authors")]
 
 
+def author_list_columns(col: str = "contributors") -> list[Column]:
+    """Author line 'A, B & C' and raw names joined by ', ', per record.
+
+    Computed over the record's own contributor list with higher-order
+    functions: no explode, no regrouping, no shuffle.  Contributors without
+    a citation name are left out; order is by sequence, then list position.
+    As plain columns the list is rebuilt for each output; prefer
+    :func:`add_author_lists`, which builds it once per row.
+    """
+    return _author_line_columns(f"({_author_items_sql(col)})")
+
+
+def add_author_lists(df: DataFrame, col: str = "contributors") -> DataFrame:
+    """``df`` with citation_authors, authors and n_authors added.
+
+    The sorted contributor list is built once per row in its own projection
+    (Catalyst does not merge projections when that would repeat a costly
+    expression), then the three outputs read it.
+    """
+    staged = df.withColumn("_authors", F.expr(_author_items_sql(col)))
+    return staged.select("*", *_author_line_columns("_authors")).drop("_authors")
+
+
 def author_lists(current: DataFrame) -> DataFrame:
-    return current.select("identifier", *author_list_columns())
+    return add_author_lists(current.select("identifier", "contributors")).select(
+        "identifier", "citation_authors", "authors", "n_authors")
 
 
 # --------------------------------------------------------------------------
@@ -216,8 +237,9 @@ def source_ids(current: DataFrame) -> DataFrame:
 
 def enriched(current: DataFrame) -> DataFrame:
     """Current records with every derived field, in one projection."""
-    return current.select("*", *reference_field_columns(), *publication_date_columns(),
-                          *author_list_columns(), *source_id_columns())
+    fields = current.select("*", *reference_field_columns(), *publication_date_columns(),
+                            *source_id_columns())
+    return add_author_lists(fields)
 
 
 def published_before(df: DataFrame, as_of: _dt.date | str, col: str = "pub_date") -> DataFrame:
