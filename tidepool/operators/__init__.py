@@ -5,7 +5,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """Text of the DuckDB statement ``<name>.sql`` kept beside the operators.
 
     Each one states, independently of the Spark code, what a job returns;
