@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from tests.conftest import normalized_rows
 from tidepool.operators import telemetry as tel
@@ -52,3 +53,22 @@ def test_merge_replaces_by_key_and_keeps_others(spark):
     merge_voltage(spark, target, _voltage(spark, [("s1", 0, 13.0, 1)]))
     got = sorted((r.site, r.read_at, r.voltage) for r in spark.read.schema(VOLTAGE_STORED).parquet(target).collect())
     assert got == [("s1", T0, 13.0), ("s1", T0 + dt.timedelta(minutes=15), 11.0)]
+
+
+def test_interrupted_merge_is_completed_from_its_staging(spark):
+    import json as _json
+
+    from tidepool.session import new_run_dir
+    from tidepool.sinks.versioned import write_text_file
+
+    target = tempfile.mkdtemp(prefix="merge-") + "/table"
+    merge_voltage(spark, target, _voltage(spark, [("s1", 0, 12.0, 0), ("s1", 1, 11.0, 0)]))
+    # Simulate a swap that stopped after staging: the staged folder holds the merged partition.
+    staged = _voltage(spark, [("s1", 0, 14.0, 2), ("s1", 1, 11.0, 0)]).withColumn("read_year", F.lit(2024))
+    staging = new_run_dir(spark, "merge-staging")
+    staged.write.partitionBy("site", "read_year").parquet(staging)
+    entry = {"id": "interrupted", "staging": staging}
+    write_text_file(spark, f"{target}_merges/interrupted.pending.json", _json.dumps(entry))
+    merge_voltage(spark, target, _voltage(spark, [("s2", 3, 9.0, 3)]))
+    got = sorted((r.site, r.voltage) for r in spark.read.schema(VOLTAGE_STORED).parquet(target).collect())
+    assert got == [("s1", 11.0), ("s1", 14.0), ("s2", 9.0)]

@@ -8,12 +8,13 @@ keep a small batch from scanning a large table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.session import new_run_dir
-from tidepool.sinks.versioned import path_exists
+from tidepool.sinks.versioned import list_names, path_exists, read_text_file, write_text_file
 
 
 def _touched_filter(df: DataFrame, partition_cols: Sequence[str]):
@@ -48,6 +49,14 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+def _swap_in(spark: SparkSession, target: str, staging: str, columns: Sequence[str],
+             partition_cols: Sequence[str], schema: str | None) -> None:
+    staged = (spark.read.schema(schema) if schema else spark.read).parquet(staging)
+    (staged.select(*columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(target))
+
+
 def merge_by_key(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
                  partition_cols: Sequence[str], schema: str | None = None) -> None:
     """Rows of ``batch`` replace stored rows with the same key; others stay.
@@ -55,12 +64,20 @@ def merge_by_key(spark: SparkSession, target: str, batch: DataFrame, keys: Seque
     ``batch`` must already hold one row per key.  Only partitions the batch
     reaches are rewritten: their merged content is first written to a
     staging folder (a path cannot be overwritten while it is read) and then
-    swapped in with dynamic partition overwrite.  Reapplying a batch leaves
-    the table unchanged.
+    swapped in with dynamic partition overwrite.  An append-only log next
+    to the table records each staged merge before the swap and its
+    completion after it, so a merge interrupted during the swap is
+    completed from its staged content before the next one starts.
+    Reapplying a batch leaves the table unchanged.
     """
-    if path_exists(spark, f"{target}/_SUCCESS") or path_exists(spark, target):
+    log = f"{target}_merges"
+    if path_exists(spark, target):
         reader = spark.read.schema(schema) if schema else spark.read
         stored = reader.parquet(target)
+        for entry in _unfinished_merges(spark, log):
+            _swap_in(spark, target, entry["staging"], stored.columns, partition_cols, schema)
+            write_text_file(spark, f"{log}/{entry['id']}.done.json", json.dumps(entry))
+            stored = reader.parquet(target)
         touched, n = _touched_filter(batch, partition_cols)
         if n == 0:
             return
@@ -69,14 +86,23 @@ def merge_by_key(spark: SparkSession, target: str, batch: DataFrame, keys: Seque
         merged = kept.unionByName(batch.select(*stored.columns))
         staging = new_run_dir(spark, "merge-staging")
         clustered(merged, partition_cols, keys).write.partitionBy(*partition_cols).parquet(staging)
-        staged = (spark.read.schema(schema) if schema else spark.read).parquet(staging)
-        (staged.select(*stored.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(target))
+        entry = {"id": staging.rstrip("/").rsplit("/", 1)[-1], "staging": staging}
+        write_text_file(spark, f"{log}/{entry['id']}.pending.json", json.dumps(entry))
+        _swap_in(spark, target, staging, stored.columns, partition_cols, schema)
+        write_text_file(spark, f"{log}/{entry['id']}.done.json", json.dumps(entry))
     else:
         clustered(batch, partition_cols, keys).write.partitionBy(*partition_cols).parquet(target)
 
 
+def _unfinished_merges(spark: SparkSession, log: str) -> list[dict]:
+    names = set(list_names(spark, log))
+    out = []
+    for name in sorted(names):
+        if name.endswith(".pending.json") and name.replace(".pending.json", ".done.json") not in names:
+            out.append(json.loads(read_text_file(spark, f"{log}/{name}")))
+    return out
+
+
 def append_new_keys(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
                     range_col: str, partition_cols: Sequence[str],
                     schema: str | None = None) -> None:
