@@ -215,9 +215,11 @@ def dataset_sections(datasets: DataFrame, lang: str = "en") -> DataFrame:
                             .when(a["lang"].isNull(), 1).when(b["lang"].isNull(), -1)
                             .when(a["lang"] < b["lang"], -1).when(a["lang"] > b["lang"], 1)
                             .otherwise(0))
-    preferred = F.get(F.filter(licences, lambda r: r["lang"] == F.lit(lang)), 0)
-    licence = F.coalesce(preferred, F.get(licences, 0))
-    return base.select(
+    staged = base.withColumn("_licences", licences)
+    ordered = F.col("_licences")
+    preferred = F.get(F.filter(ordered, lambda r: r["lang"] == F.lit(lang)), 0)
+    licence = F.coalesce(preferred, F.get(ordered, 0))
+    return staged.select(
         "d_id", "d_title",
         F.get(F.filter(abstracts, lambda a: a["lang"] == F.lit(lang)), 0)["abstract"].alias("d_abstract"),
         licence["rights"].alias("rights"), licence["rights_uri"].alias("rights_uri"),

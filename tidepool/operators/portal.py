@@ -39,8 +39,9 @@ def normalize_packages(packages: DataFrame, dataset_url_prefix: str) -> DataFram
     resources = F.try_variant_get(F.try_parse_json(F.col("resources")), "$", "array<variant>")
     ids = F.filter(F.transform(resources, lambda r: F.try_variant_get(r, "$.id", "string")),
                    lambda x: x.isNotNull() & (x != F.lit("")))
-    extras = last_wins_map("extras")
-    return packages.select(
+    staged = packages.withColumn("_extras", last_wins_map("extras"))
+    extras = F.col("_extras")
+    return staged.select(
         "id", "name", "title",
         F.col("organization.name").alias("organization_name"),
         F.col("organization.title").alias("organization_title"),
