@@ -52,3 +52,37 @@ def test_latest_distinct_is_a_valid_top_100(spark, sf001):
     cut = _sort_key(rows[len(head) - 1])
     assert all(_sort_key(r) <= cut for r in head)
     assert set(r for r in rows if _sort_key(r) < cut) <= set(head)
+
+
+def _polygon_bbox(hex_text):
+    """Bounds of a single-ring polygon WKB written in hex, read with numpy."""
+    import numpy as np
+
+    try:
+        data = bytes.fromhex(hex_text)
+    except ValueError:
+        return None
+    order = "<" if data[0] == 1 else ">"
+    code = int.from_bytes(data[1:5], "little" if order == "<" else "big")
+    offset = 5 + (4 if code & 0x20000000 else 0)
+    if code & 0x0FFFFFFF != 3:
+        return "other"
+    offset += 8  # ring count and point count
+    coords = np.frombuffer(data[offset:], dtype=np.dtype(f"{order}f8"))
+    if len(coords) == 0 or len(coords) % 2:
+        return None
+    xs, ys = coords[0::2], coords[1::2]
+    return [float(xs.min()), float(ys.min()), float(xs.max()), float(ys.max())]
+
+
+def test_resource_bbox_equals_numpy_reading(spark, sf001):
+    want = {}
+    for r in _rows(sf001, "catalog_resources"):
+        if r["extent"] is None:
+            want[r["id"]] = [-180.0, -90.0, 180.0, 90.0]
+        else:
+            want[r["id"]] = _polygon_bbox(r["extent"])
+    got = {r.id: r.bbox for r in catalog.resource_bbox_job(spark, sf001).collect()}
+    checked = {k: v for k, v in want.items() if v != "other"}
+    assert len(checked) > 0
+    assert {k: got[k] for k in checked} == checked
