@@ -86,3 +86,36 @@ def test_resource_bbox_equals_numpy_reading(spark, sf001):
     checked = {k: v for k, v in want.items() if v != "other"}
     assert len(checked) > 0
     assert {k: got[k] for k in checked} == checked
+
+
+def test_incremental_environment_equals_batch_replay(spark, sf001):
+    from tidepool.plans import telemetry
+
+    rows = _rows(sf001, "environment_readings")
+    batches: dict = {}
+    for r in rows:
+        batches.setdefault(r["fetched_at"], []).append(r)
+    stored: dict = {}
+    cursor = None
+    for fetched in sorted(batches):
+        keep: dict = {}
+        for r in batches[fetched]:
+            at = r["read_at"]
+            if cursor is not None and at < cursor:
+                continue
+            if at in stored:
+                continue
+            rank = (r["site"] is not None, r["site"] or "", r["water_temperature"] is not None,
+                    r["water_temperature"] or 0.0, r["water_level"] is not None, r["water_level"] or 0.0,
+                    r["conductivity"] is not None, r["conductivity"] or 0.0)
+            if at not in keep or rank < keep[at][0]:
+                keep[at] = (rank, r)
+        for at, (_, r) in keep.items():
+            stored[at] = r
+        if stored:
+            cursor = max(stored)
+    want = sorted((r["site"], r["read_at"].replace(tzinfo=None), r["fetched_at"].replace(tzinfo=None))
+                  for r in stored.values())
+    got = sorted((r.site, r.read_at, r.fetched_at)
+                 for r in telemetry.sync_environment_incremental_job(spark, sf001).collect())
+    assert got == want
