@@ -119,3 +119,27 @@ def test_incremental_environment_equals_batch_replay(spark, sf001):
     got = sorted((r.site, r.read_at, r.fetched_at)
                  for r in telemetry.sync_environment_incremental_job(spark, sf001).collect())
     assert got == want
+
+
+def test_reader_voltage_equals_batch_replay(spark, sf001):
+    from tidepool.plans import telemetry
+
+    batches: dict = {}
+    for r in _rows(sf001, "reader_voltage"):
+        batches.setdefault(r["fetched_at"], []).append(r)
+    stored: dict = {}
+    for fetched in sorted(batches):
+        winners: dict = {}
+        for r in batches[fetched]:
+            key = (r["site"], r["read_at"])
+            rank = (r["voltage"] is not None, r["voltage"] or 0.0, r["temperature"] is not None,
+                    r["temperature"] or 0.0, r["reader"] is not None, r["reader"] or "")
+            if key not in winners or rank > winners[key][0]:
+                winners[key] = (rank, r)
+        for key, (_, r) in winners.items():
+            stored[key] = r
+    want = sorted((r["site"], r["read_at"].replace(tzinfo=None), r["voltage"], r["fetched_at"].replace(tzinfo=None))
+                  for r in stored.values())
+    got = sorted((r.site, r.read_at, r.voltage, r.fetched_at)
+                 for r in telemetry.sync_reader_voltage_job(spark, sf001).collect())
+    assert got == want
