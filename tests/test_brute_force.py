@@ -143,3 +143,22 @@ def test_reader_voltage_equals_batch_replay(spark, sf001):
     got = sorted((r.site, r.read_at, r.voltage, r.fetched_at)
                  for r in telemetry.sync_reader_voltage_job(spark, sf001).collect())
     assert got == want
+
+
+def test_vector_collections_equal_python(spark, sf001):
+    datasets = {r["id"]: r for r in _rows(sf001, "catalog_datasets")}
+    want = {}
+    for r in _rows(sf001, "catalog_resources"):
+        if r["kind"] != "tabular" or r["extent"] is None or r["dataset_id"] not in datasets:
+            continue
+        d = datasets[r["dataset_id"]]
+        try:
+            fields = json.loads(r["metadata"]).get("fields") if r["metadata"] else None
+        except ValueError:
+            fields = None
+        first = fields[0].get("name") if isinstance(fields, list) and fields and isinstance(fields[0], dict) else None
+        title = None if d["title"] is None or r["title"] is None else f"{d['title']} - {r['title']}"
+        want[r["id"]] = (f"{r['dataset_id']}__{r['id']}", title, first or "fid", r["uri"])
+    got = {r.resource_id: (r.collection_id, r.title, r.id_field, r.uri)
+           for r in catalog.vector_collections_job(spark, sf001).collect()}
+    assert got == want
