@@ -162,3 +162,34 @@ def test_vector_collections_equal_python(spark, sf001):
     got = {r.resource_id: (r.collection_id, r.title, r.id_field, r.uri)
            for r in catalog.vector_collections_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_raster_collections_equal_python(spark, sf001):
+    datasets = {r["id"]: r for r in _rows(sf001, "catalog_datasets")}
+
+    def sections(meta):
+        try:
+            doc = json.loads(meta) if meta else None
+        except ValueError:
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+        descs = [d for d in doc.get("descriptions") or [] if isinstance(d, dict)]
+        en = [d.get("description") for d in descs
+              if d.get("lang") == "en" and d.get("descriptionType") == "Abstract" and d.get("description") is not None]
+        keywords = []
+        for s in doc.get("subjects") or []:
+            if isinstance(s, dict) and s.get("subject") is not None and s["subject"] not in keywords:
+                keywords.append(s["subject"])
+        return ("\n".join(en) if en else None), keywords
+
+    want = {}
+    for r in _rows(sf001, "catalog_resources"):
+        if r["kind"] != "raster" or r["extent"] is None or r["dataset_id"] not in datasets:
+            continue
+        d = datasets[r["dataset_id"]]
+        abstract, keywords = sections(d["metadata"])
+        title = None if d["title"] is None or r["title"] is None else f"{d['title']} - {r['title']}"
+        want[r["id"]] = (title, keywords, abstract if abstract is not None else r["description"], r["uri"])
+    got = {r.resource_id: (r.title, r.keywords, r.description, r.uri)
+           for r in catalog.raster_collections_job(spark, sf001).collect()}
+    assert got == want
