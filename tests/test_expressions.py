@@ -256,3 +256,17 @@ def test_append_incremental_cursor_and_boundary(spark):
     assert append_incremental(spark, target, second, "read_at", ["site", "read_at"]) == 0
     rows = sorted((r.site, r.read_at, r.v) for r in spark.read.parquet(target).collect())
     assert rows == [("a", t, 1.0), ("a", t + h, 2.0), ("a", t + 2 * h, 4.0), ("b", t + h, 3.0)]
+
+
+def test_report_records_row_counts(spark, sf0001):
+    import tempfile
+
+    from tidepool.plans.publications import REPORT_AS_OF, REPORT_FILTERS, current_publications, write_report
+    from tidepool.sinks.versioned import read_current
+
+    root = tempfile.mkdtemp(prefix="report-")
+    record, counts = write_report(spark, current_publications(spark, sf0001), REPORT_FILTERS, REPORT_AS_OF, root)
+    kept = read_current(spark, root, "publication_report").count()
+    assert counts["kept"] == kept
+    assert counts["total"] == current_publications(spark, sf0001).count()
+    assert counts["filtered_out"] == counts["total"] - kept

@@ -162,7 +162,9 @@ def publication_report_job(spark: SparkSession, tables: str) -> DataFrame:
     root = new_run_dir(spark, "publication_report")
     needed = ["main_title", "status", "reference", "publication_date", "contributors",
               "additional_identifiers"]
-    record, _counts = write_report(spark, current_publications(spark, tables, needed),
-                                   REPORT_FILTERS, REPORT_AS_OF, root)
+    record, counts = write_report(spark, current_publications(spark, tables, needed),
+                                  REPORT_FILTERS, REPORT_AS_OF, root)
+    # The run record keeps the row counts next to the version it describes.
+    mark_successful_run(spark, root, {"version": record["version"], **counts})
     return (spark.read.parquet(record["tables"]["publication_report"])
             .orderBy(F.col("pub_date").desc_nulls_last(), F.col("main_title").asc_nulls_last()))
