@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import people
 from tidepool.operators.publications import current_records
 from tidepool.operators.sync_plans import plan_newer_copy
+from tidepool.session import materialize, new_run_dir
+from tidepool.sinks.versioned import mark_successful_run
 from tidepool.sources.tables import read_table
 
 
@@ -25,8 +27,14 @@ def employees_without_portrait_job(spark, tables):
 
 
 def employee_portraits_job(spark, tables):
+    """Every employee with the matched portrait and its target path; the
+    counts of total, matched and missing employees are written with the run."""
     staff = _employees(spark, tables)
-    matched = people.match_latest_asset(staff, read_table(spark, tables, "media_assets"))
+    matched = materialize(people.match_latest_asset(staff, read_table(spark, tables, "media_assets")),
+                          "matched_portraits")
+    n_total, n_matched = staff.count(), matched.count()
+    mark_successful_run(spark, new_run_dir(spark, "employee_portraits"),
+                        {"n_total": n_total, "n_matched": n_matched, "n_missing": n_total - n_matched})
     return people.portrait_targets(staff, matched)
 
 
