@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.llm.decontamination import benchmark_matches
-from tidepool.llm.line_dedup import remove_repeated_lines
+from tidepool.llm.line_dedup import shorten_documents
 from tidepool.llm.packing import TOKENIZER_FILE, pack_documents
 from tidepool.llm.simhash_dedup import near_duplicate_components
 from tidepool.llm.toxicity import fit_toxicity, toxicity_score
@@ -28,13 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that earlier documents hold; no document is dropped."""
-    shorter = remove_repeated_lines(docs).where("removed_units > 0").groupBy("doc_id").agg(F.min("text").alias("new_text"))
-    joined = docs.alias("d").join(shorter.alias("s"), "doc_id", "left")
-    text = F.coalesce(F.col("s.new_text"), F.col("d.text"))
-    return joined.select(*[
-        text.alias("text") if c == "text"
-        else F.when(F.col("s.new_text").isNull(), F.col("d.n_chars")).otherwise(F.length(text)).cast("long").alias(c) if c == "n_chars"
-        else F.col("doc_id") if c == "doc_id" else F.col(f"d.`{c}`") for c in docs.columns])
+    return shorten_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

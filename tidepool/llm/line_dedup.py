@@ -78,22 +78,48 @@ def _unit_columns(text: Column) -> list[Column]:
     return [F.transform(units, lambda u: F.xxhash64(F.trim(u))).alias("hashes"), F.transform(units, F.length).alias("chars")]
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, text without later repeats, and the number of removed units."""
+def _cut_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with its shortened ``text`` and ``removed_units``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     units = materialize(texts.where(F.length("text") >= MIN_CHARS).select("id", *_unit_columns(F.col("text"))).distinct(), "units")
     repeats = repeated_windows(units).groupBy("id").agg(F.collect_set(F.struct("first", "n", "content")).alias("repeats"))
-    joined = texts.join(repeats, "id", "left")
-    # Rows that share an id may differ in text, so each window is checked against the row's own units.
-    removed = F.expr("""array_distinct(flatten(transform(
-        filter(repeats, r -> xxhash64(slice(hashes, r.first + 1, r.n)) = r.content),
-        r -> sequence(r.first, r.first + r.n - 1))))""")
-    cut = (joined.where("repeats IS NOT NULL").withColumn("parts", F.split("text", UNIT_BORDER))
-           .withColumn("hashes", _unit_columns(F.col("text"))[0]).withColumn("removed", removed)
-           .withColumn("kept", F.expr("array_except(sequence(0, size(parts) - 1), removed)"))
-           .select("id", F.expr("array_join(transform(kept, k -> parts[k]), '')").alias("text"), F.size("removed").alias("removed_units")))
-    rest = joined.where("repeats IS NULL").select("id", "text", F.lit(0).alias("removed_units"))
-    return rest.unionByName(cut).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "removed_units")
+
+    # The units are bound as a lambda's argument, so that each text is split once.
+    def cut(parts: Column) -> Column:
+        hashes = F.transform(parts, lambda u: F.xxhash64(F.trim(u)))
+        # Rows that share an id may differ in text, so each window is checked against the row's own units.
+        removed = F.element_at(F.transform(F.array(hashes), lambda h: F.array_distinct(F.flatten(F.transform(
+            F.filter("repeats", lambda r: F.xxhash64(F.slice(h, r["first"] + 1, r["n"])) == r["content"]),
+            lambda r: F.sequence(r["first"], r["first"] + r["n"] - 1))))), 1)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), removed)
+        text = F.transform(F.array(kept), lambda ks: F.struct(
+            F.array_join(F.transform(ks, lambda k: F.get(parts, k)), "").alias("text"),
+            (F.size(parts) - F.size(ks)).alias("removed_units")))
+        return F.element_at(text, 1)
+    text = F.col("row")[text_col]
+    shortened = F.element_at(F.transform(F.array(F.split(text, UNIT_BORDER)), cut), 1)
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("removed_units"))
+    joined = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(repeats, "id", "left")
+    return joined.select("row", F.when(F.col("repeats").isNull(), unchanged).otherwise(shortened).alias("cut"))
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: id, text without later repeats, and the number of removed units."""
+    cut = _cut_repeats(docs.select(id_col, text_col), id_col, text_col)
+    return cut.select(F.col("row")[id_col].alias(id_col), F.col("cut.text").alias(text_col), "cut.removed_units")
+
+
+def shorten_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with all its columns, the text without later repeats and its length brought up to date."""
+    def column(name: str) -> Column:
+        old = F.col("row")[name]
+        if name == text_col:
+            return F.col("cut.text").alias(name)
+        if name == length_col:
+            changed = F.col("cut.removed_units") > 0
+            return F.when(changed, F.length("cut.text")).otherwise(old).cast(docs.schema[name].dataType).alias(name)
+        return old.alias(name)
+    return _cut_repeats(docs, id_col, text_col).select(*map(column, docs.columns))
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,8 +90,9 @@ def draw_surrogates(entities: DataFrame, key: str, draw: int) -> DataFrame:
     octet = f"""array_join(transform(split(value, '[.]'), (o, i) -> CAST(CASE length(o)
         WHEN 1 THEN 1 + {_byte('i')} % 9 WHEN 2 THEN 10 + {_byte('i')} % 90 ELSE 100 + {_byte('i')} % 155 END AS STRING)), '.')"""
     names = " ".join(f"WHEN '{kind}' THEN {_name(kind)}" for kind in ENDINGS)
-    return (entities.withColumn("noise", F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512)))
-            .withColumn("same", F.expr(_same_format()))
+    # Written first, so that the digest is taken once and not for every character.
+    noisy = materialize(entities.withColumn("noise", F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))), "noise")
+    return (noisy.withColumn("same", F.expr(_same_format()))
             .withColumn("surrogate", F.expr(f"CASE kind WHEN 'address' THEN {octet} WHEN 'card' THEN {_card()} {names} ELSE same END"))
             .select("kind", "value", "surrogate"))
 
