@@ -27,7 +27,8 @@ from tidepool.session import materialize
 MIN_CHARS = 120
 MAX_UNITS = 8
 # After a line break, or after the blank that follows the end of a sentence.
-UNIT_BORDER = r"(?<=\n)|(?<=\p{L}[.!?] )"
+# The first condition only rules out most places quickly.
+UNIT_BORDER = r"(?<=[\n ])(?<=\n|\p{L}[.!?] )"
 
 
 def _window_units(step: int) -> str:
@@ -49,10 +50,9 @@ def repeated_windows(units: DataFrame) -> DataFrame:
     """Windows (id, first, units, content) that occur earlier, from rows (id, hashes, chars)."""
     starts = F.expr(f"filter(transform(sequence(0, size(chars) - 1), i -> struct(i AS first, {_window_units(1)} AS n)), "
                     "w -> w.n IS NOT NULL)")
-    lowest = F.expr("""array_distinct(transform(starts, w -> struct(
-        array_min(slice(hashes, w.first + 1, w.n)) AS hash,
-        CAST(w.first + array_position(slice(hashes, w.first + 1, w.n), array_min(slice(hashes, w.first + 1, w.n))) - 1 AS INT)
-            AS position)))""")
+    lowest = F.expr("""array_distinct(transform(starts, w -> element_at(transform(
+        array(slice(hashes, w.first + 1, w.n)), s -> struct(array_min(s) AS hash,
+        CAST(w.first + array_position(s, array_min(s)) - 1 AS INT) AS position)), 1)))""")
     fingerprints = materialize(units.withColumn("starts", starts).select("id", F.explode(lowest).alias("f"))
                                .select("id", "f.hash", "f.position"), "fingerprints")
     shared = fingerprints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
