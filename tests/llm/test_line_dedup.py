@@ -5,7 +5,7 @@ import re
 
 from tidepool.llm.line_dedup import MAX_UNITS, MIN_CHARS, remove_repeated_lines
 
-BORDER = re.compile(r"(?<=\n)|(?<=[a-z][.!?] )")
+BORDER = re.compile(r"(?<=\n)(?!\Z)|(?<=[a-z][.!?] )(?!\Z)")
 
 
 def expected(rows):
@@ -59,7 +59,7 @@ def test_matches_brute_force(spark):
 
 
 def test_odd_rows(spark):
-    long = "one sentence that many texts hold and that is certainly long enough to count as a passage of its own, by far. "
+    long = "one sentence that many texts hold and that is certainly long enough to count as a passage of its own, by far and without any doubt. "
     rows = [(1, None, "x"), (2, "", "x"), (3, long, "x"), (3, long, "x"), (3, "another text with the same id. " + long, "y"), (4, long, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hashes string")
     got = sorted((r["doc_id"], r["text"] or "", r["removed_units"]) for r in remove_repeated_lines(docs).collect())

@@ -32,7 +32,7 @@ def test_components_match_brute_force(spark):
         words = list(rng.choice(base))
         for _ in range(rng.choice([0, 0, 1, 2])):
             words[rng.randrange(400)] = "changed"
-        rows.append((i * 7 % 301, " ".join(words)))
+        rows.append((i * 8 % 301, " ".join(words)))
     rows += [(1000, None), (1001, ""), (1002, " \n"), (1002, " \n")]
     codes = {}
     for i, t in rows:

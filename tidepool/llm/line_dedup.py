@@ -28,7 +28,7 @@ MIN_CHARS = 120
 MAX_UNITS = 8
 # After a line break, or after the blank that follows the end of a sentence.
 # The first condition only rules out most places quickly.
-UNIT_BORDER = r"(?<=[\n ])(?<=\n|\p{L}[.!?] )"
+UNIT_BORDER = r"(?<=[\n ])(?<=\n|\p{L}[.!?] )(?!\z)"
 
 
 def _window_units(step: int) -> str:

@@ -30,7 +30,7 @@ from tidepool.session import materialize, ship_code
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 MARKS = ".,!?;:*%$&#"
 
 

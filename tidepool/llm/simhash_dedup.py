@@ -34,6 +34,7 @@ MAX_BITS = 2
 HASH_SEED = 42
 LEAF_CODES = 4096
 NODE_CODES = 64
+HELD_LINKS = 500_000
 
 _LANES = np.uint64(0x0101010101010101)
 _SHIFTS = np.arange(8, dtype=np.uint64)
@@ -88,14 +89,13 @@ class _Nodes:
 
 
 def linked_codes(left: np.ndarray, right: np.ndarray, top_bits: int, max_bits: int,
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of codes within ``max_bits`` that share their top segment.
+                 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of codes within ``max_bits`` that share their top segment, node by node.
 
     Both inputs are sorted by Gray rank.  Pairs of nodes are pruned as a whole
     when their segments cannot meet or their shared patterns differ too much.
     """
     a, b = _Nodes(left, top_bits), _Nodes(right, top_bits)
-    found_a, found_b = [], []
     lo = np.searchsorted(b.last, a.first, "left")
     hi = np.searchsorted(b.first, a.last, "right")
     for i in range(len(a.starts)):
@@ -105,10 +105,7 @@ def linked_codes(left: np.ndarray, right: np.ndarray, top_bits: int, max_bits: i
         for j in js[apart <= max_bits]:
             theirs = right[b.starts[j]:b.starts[j] + NODE_CODES]
             x, y = np.nonzero(np.bitwise_count(mine[:, None] ^ theirs[None, :]) <= max_bits)
-            found_a.append(x + a.starts[i])
-            found_b.append(y + b.starts[j])
-    empty = np.zeros(0, dtype=np.int64)
-    return (np.concatenate(found_a) if found_a else empty, np.concatenate(found_b) if found_b else empty)
+            yield x + a.starts[i], y + b.starts[j]
 
 
 def _orders(max_bits: int):
@@ -157,8 +154,13 @@ def _search(max_bits: int):
             for row in batch.itertuples(index=False):
                 left, nodes = _codes_of(row.keys), np.frombuffer(row.nodes, np.int64)
                 right, other = (_codes_of(row.other_keys), np.frombuffer(row.other_nodes, np.int64)) if two else (left, nodes)
-                a, b = linked_codes(left, right, segment, max_bits)
-                node, root = star_edges(nodes[a], other[b])
+                links, size = [np.zeros((2, 0), dtype=np.int64)], 0
+                for a, b in linked_codes(left, right, segment, max_bits):
+                    links.append(np.stack((nodes[a], other[b])))
+                    size += len(a)
+                    if size > HELD_LINKS:  # a large group of near copies has very many links but one star
+                        links, size = [np.stack(star_edges(*np.concatenate(links, axis=1)))], 0
+                node, root = star_edges(*np.concatenate(links, axis=1))
                 yield pd.DataFrame({"node": node, "root": root})
     return search
 
