@@ -126,8 +126,6 @@ def scan_workbooks(spark: SparkSession, path_glob: str, sheet: str | int = 0, he
     names = repaired_headers(cells, header_row, first_pair_col)
     columns = [r.name for r in names.select("name", "col").groupBy("name").agg(F.min("col").alias("c"))
                .orderBy("c").collect()]
-    # The header table holds one row per column per file: bounded by the
-    # workbook widths, never by the data rows.
-    data = cells.where(F.col("row") > header_row).join(F.broadcast(names), ["file", "col"])
+    data = cells.where(F.col("row") > header_row).join(names, ["file", "col"])
     wide = data.groupBy("file", F.col("row").alias("row_no")).pivot("name", columns).agg(F.first("value"))
     return wide.select("file", "row_no", *[F.col(f"`{c}`") for c in columns])
