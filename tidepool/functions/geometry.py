@@ -7,6 +7,7 @@ around it (filtering, joining, defaults) stays in Catalyst expressions.
 
 from __future__ import annotations
 
+import re
 import struct
 
 import pandas as pd
@@ -153,12 +154,14 @@ def _split_top(body: str) -> list[str]:
 
 
 def wkt_to_wkb_value(text: str | None) -> bytes | None:
-    """Little-endian 2D WKB of a WKT point, line, polygon or multi-geometry; None if unreadable."""
+    """Little-endian 2D WKB of a WKT point, line, polygon or multi-geometry; None if unreadable.
+
+    Z and M values are dropped."""
     if text is None:
         return None
     try:
         head, _, rest = text.strip().partition("(")
-        kind = _WKT_TYPES[head.strip().upper()]
+        kind = _WKT_TYPES[re.sub(r"\s*(Z|M|ZM)$", "", head.strip().upper())]
         body = "(" + rest
 
         def points(pts):

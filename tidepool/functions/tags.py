@@ -15,21 +15,44 @@ from pyspark.sql import Column, DataFrame, functions as F
 TAG_PATTERN = r"\A[0-9A-Fa-f]+\.[0-9A-Fa-f]+\z"
 
 # conv() works on unsigned 64-bit values: at most 16 hexadecimal digits.
-_MAX_HEX_DIGITS = 16
+_CONV_DIGITS = 16
+_LIMB_DIGITS = 9  # decimal digits per element of a long number, lowest element first
+
+
+def hex_to_decimal(digits: Column) -> Column:
+    """Decimal form, without leading zeros, of hexadecimal digits of any number."""
+    width = F.ceil(F.length(digits) / 6).cast("int")
+    padded = F.lpad(digits, width * 6, F.lit("0"))
+    parts = F.transform(F.sequence(F.lit(0), width - 1),
+                        lambda i: F.conv(F.substring(padded, i * 6 + 1, F.lit(6)), 16, 10).cast("bigint"))
+    base, no_limbs = F.lit(10 ** _LIMB_DIGITS), F.array().cast("array<bigint>")
+
+    def shift_in(limbs: Column, part: Column) -> Column:
+        def step(state: Column, limb: Column) -> Column:
+            value = limb * F.lit(16 ** 6) + state["carry"]
+            return F.struct(F.call_function("div", value, base).alias("carry"),
+                            F.concat(state["limbs"], F.array(value % base)).alias("limbs"))
+        start = F.struct(part.alias("carry"), no_limbs.alias("limbs"))
+        return F.aggregate(limbs, start, step, lambda s: F.when(
+            s["carry"] > 0, F.concat(s["limbs"], F.array(s["carry"]))).otherwise(s["limbs"]))
+
+    limbs = F.aggregate(parts, no_limbs, shift_in)
+    text = F.array_join(F.transform(F.reverse(limbs), lambda x: F.lpad(x.cast("string"), _LIMB_DIGITS, "0")), "")
+    return (F.when(F.length(F.ltrim(digits, F.lit("0"))) <= _CONV_DIGITS, F.conv(digits, 16, 10))
+            .otherwise(F.ltrim(text, F.lit("0"))))
 
 
 def tag_decimal(tag: Column) -> Column:
     """Decimal form of a tag code, or null unless it is exactly two hex parts."""
-    left = F.substring_index(tag, ".", 1)
-    right = F.substring_index(tag, ".", -1)
-    valid = (tag.rlike(TAG_PATTERN)
-             & (F.length(F.ltrim(left, F.lit("0"))) <= _MAX_HEX_DIGITS)
-             & (F.length(F.ltrim(right, F.lit("0"))) <= _MAX_HEX_DIGITS))
-    left_dec = F.conv(F.when(valid, left), 16, 10)
-    right_dec = F.conv(F.when(valid, right), 16, 10)
+    valid = tag.rlike(TAG_PATTERN)
+    left = hex_to_decimal(F.when(valid, F.substring_index(tag, ".", 1)))
+    right = hex_to_decimal(F.when(valid, F.substring_index(tag, ".", -1)))
+    return F.concat(left, F.lit("."), _padded(right))
+
+
+def _padded(serial: Column) -> Column:
     # lpad would cut values longer than the pad width, so pad only short ones.
-    right_padded = F.when(F.length(right_dec) >= 12, right_dec).otherwise(F.lpad(right_dec, 12, "0"))
-    return F.when(valid, F.concat(left_dec, F.lit("."), right_padded))
+    return F.when(F.length(serial) >= 12, serial).otherwise(F.lpad(serial, 12, "0"))
 
 
 def add_tag_decimal(df: DataFrame, tag: str = "tag", out: str = "tag_decimal") -> DataFrame:
@@ -39,14 +62,8 @@ def add_tag_decimal(df: DataFrame, tag: str = "tag", out: str = "tag_decimal") -
     pattern test and each conversion run once per row (Catalyst keeps
     projections apart rather than repeat a costly expression).
     """
-    t = F.col(tag)
-    staged = (df.withColumn("_tag_left", F.substring_index(t, ".", 1))
-              .withColumn("_tag_right", F.substring_index(t, ".", -1))
-              .withColumn("_tag_ok", t.rlike(TAG_PATTERN)
-                          & (F.length(F.ltrim(F.col("_tag_left"), F.lit("0"))) <= _MAX_HEX_DIGITS)
-                          & (F.length(F.ltrim(F.col("_tag_right"), F.lit("0"))) <= _MAX_HEX_DIGITS))
-              .withColumn("_tag_l", F.when(F.col("_tag_ok"), F.conv(F.col("_tag_left"), 16, 10)))
-              .withColumn("_tag_r", F.when(F.col("_tag_ok"), F.conv(F.col("_tag_right"), 16, 10))))
-    padded = F.when(F.length("_tag_r") >= 12, F.col("_tag_r")).otherwise(F.lpad("_tag_r", 12, "0"))
-    return staged.withColumn(out, F.when(F.col("_tag_ok"), F.concat("_tag_l", F.lit("."), padded))).drop(
-        "_tag_left", "_tag_right", "_tag_ok", "_tag_l", "_tag_r")
+    staged = (df.withColumn("_tag_valid", F.when(F.col(tag).rlike(TAG_PATTERN), F.col(tag)))
+              .withColumn("_tag_left", hex_to_decimal(F.substring_index("_tag_valid", ".", 1)))
+              .withColumn("_tag_right", hex_to_decimal(F.substring_index("_tag_valid", ".", -1))))
+    return staged.withColumn(out, F.concat("_tag_left", F.lit("."), _padded(F.col("_tag_right")))).drop(
+        "_tag_valid", "_tag_left", "_tag_right")

@@ -7,17 +7,17 @@ its terms; counting, joining and ranking stay in Spark.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
-import regex
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 # English stop words dropped from names and queries.
 STOP_WORDS = frozenset({"a", "an", "and", "at", "of", "the", "in", "on", "to"})
 
-_WORD = regex.compile(r"[\p{L}\p{N}]+")
+_WORD = re.compile(r"[^\W_]+")
 
 
 def analyze_value(text: str | None, stop_words=STOP_WORDS) -> list[str]:

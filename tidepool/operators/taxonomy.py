@@ -54,7 +54,8 @@ def search_name_index(index: DataFrame, queries: DataFrame, k: int = 10,
     ``queries`` has one column ``query``.  Each distinct query gets a numeric
     id (materialised once, so the id is stable), candidates are the postings
     of the query's distinct terms, scores are summed per (query id, taxon)
-    on 64-bit keys, and the rank filter is planned as a window group limit,
+    on 64-bit keys (as decimals, so that equal scores are equal in any order of
+    summation), and the rank filter is planned as a window group limit,
     so each task keeps only its local top ``k`` per query before the final
     shuffle.  Query texts are joined back to the ``k`` hits at the end.
     """
@@ -68,7 +69,8 @@ def search_name_index(index: DataFrame, queries: DataFrame, k: int = 10,
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.col("tf") + F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("doc_len") / F.lit(float(avgdl)))
     scored = (hits.withColumn("s", idf * F.col("tf") * F.lit(k1 + 1.0) / norm)
-              .groupBy("qid", "taxon_id").agg(F.sum("s").alias("score")))
+              .groupBy("qid", "taxon_id")
+              .agg(F.sum(F.col("s").cast("decimal(18,14)")).cast("double").alias("score")))
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("taxon_id").asc())
     top = scored.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k)
     return (top.join(ids, "qid")
