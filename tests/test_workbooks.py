@@ -47,7 +47,10 @@ def test_header_repair_and_sheet_choice(spark):
         "Data": [["id", "pop", "g1", "", "", "g2", ""],
                  ["S1", "P", "A", "G", "junk", "T", ""],
                  ["S1", "P", "C", "C", "", "", "A"]]})
-    wide = scan_workbooks(spark, f"{folder}/*.xlsx", sheet="Data", first_pair_col=3)
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as fh:  # deliberately corrupted
+        fh.write(b"not a workbook")
+    wide, rejects = scan_workbooks(spark, f"{folder}/*.xlsx", sheet="Data", first_pair_col=3)
+    assert [(os.path.basename(r.file), r.error.split(":")[0]) for r in rejects.collect()] == [("broken.xlsx", "BadZipFile")]
     assert wide.columns == ["file", "row_no", "id", "pop", "g1_Allele1", "g1_Allele2", "skip_1",
                             "g2_Allele1", "g2_Allele2"]
     rows = [tuple(r)[1:] for r in wide.orderBy("row_no").collect()]

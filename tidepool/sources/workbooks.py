@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.session import materialize, ship_code
 
-CELL_SCHEMA = "file string, row int, col int, value string"
+CELL_SCHEMA = "file string, row int, col int, value string, error string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -73,7 +73,7 @@ def workbook_cells_value(path: str, content: bytes, sheet: str | int) -> list[tu
 
 def workbook_cells(spark: SparkSession, path_glob: str, sheet: str | int = 0) -> DataFrame:
     """Cells of one sheet of every matching workbook; a workbook that cannot
-    be read gives no cells."""
+    be read gives one row with its ``error``."""
     ship_code(spark)
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
 
@@ -82,10 +82,11 @@ def workbook_cells(spark: SparkSession, path_glob: str, sheet: str | int = 0) ->
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    rows.extend(workbook_cells_value(path, content, sheet))
-                except (zipfile.BadZipFile, KeyError, StopIteration, IndexError, ElementTree.ParseError):
-                    continue
-            yield pd.DataFrame(rows, columns=["file", "row", "col", "value"])
+                    rows.extend((*cell, None) for cell in workbook_cells_value(path, content, sheet))
+                except (zipfile.BadZipFile, KeyError, StopIteration, IndexError, ElementTree.ParseError) as exc:
+                    rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(rows, columns=["file", "row", "col", "value", "error"]).astype(
+                {"row": "Int32", "col": "Int32"})
 
     return files.mapInPandas(cells, CELL_SCHEMA)
 
@@ -118,14 +119,16 @@ def repaired_headers(cells: DataFrame, header_row: int = 1, first_pair_col: int
 
 
 def scan_workbooks(spark: SparkSession, path_glob: str, sheet: str | int = 0, header_row: int = 1,
-                   first_pair_col: int = 6) -> DataFrame:
+                   first_pair_col: int = 6) -> tuple[DataFrame, DataFrame]:
     """Data rows of the chosen sheet (the same sheet for header and data) as
     text columns named by the repaired header, with the file and the 1-based
-    source row number ``row_no`` (which keeps duplicate samples apart)."""
-    cells = materialize(workbook_cells(spark, path_glob, sheet), "workbook_cells")
+    source row number ``row_no`` (which keeps duplicate samples apart); and the workbooks that could not be
+    read, as (file, error)."""
+    read = materialize(workbook_cells(spark, path_glob, sheet), "workbook_cells")
+    cells, rejects = read.where("error IS NULL").drop("error"), read.where("error IS NOT NULL").select("file", "error")
     names = repaired_headers(cells, header_row, first_pair_col)
     columns = [r.name for r in names.select("name", "col").groupBy("name").agg(F.min("col").alias("c"))
                .orderBy("c").collect()]
     data = cells.where(F.col("row") > header_row).join(names, ["file", "col"])
     wide = data.groupBy("file", F.col("row").alias("row_no")).pivot("name", columns).agg(F.first("value"))
-    return wide.select("file", "row_no", *[F.col(f"`{c}`") for c in columns])
+    return wide.select("file", "row_no", *[F.col(f"`{c}`") for c in columns]), rejects
