@@ -18,6 +18,7 @@ from tidepool.functions.time import utc_date
 DETECTION_KEY = ("tag", "detected_at")
 DETECTION_COLUMNS = ["tag", "detected_at", "site", "reader", "antenna", "fetched_at"]
 VOLTAGE_KEY = ("site", "read_at")
+VOLTAGE_ORDER = ["fetched_at", "voltage", "temperature", "reader"]
 VOLTAGE_COLUMNS = ["site", "reader", "read_at", "voltage", "temperature", "fetched_at"]
 ENVIRONMENT_COLUMNS = ["site", "read_at", "water_temperature", "water_level", "conductivity",
                        "fetched_at"]
@@ -58,8 +59,7 @@ def merged_reader_voltage(readings: DataFrame) -> DataFrame:
     """Reader voltage after applying every batch in fetch order: per (site,
     read_at) the row with the greatest fetched_at, then voltage, then
     temperature (nulls lowest)."""
-    return latest_by_key(readings, VOLTAGE_KEY, VOLTAGE_COLUMNS,
-                         ["fetched_at", "voltage", "temperature", "reader"])
+    return latest_by_key(readings, VOLTAGE_KEY, VOLTAGE_COLUMNS, VOLTAGE_ORDER)
 
 
 def _quantile_buckets(values: DataFrame, col: str, n: int) -> list:
@@ -106,7 +106,7 @@ def prior_maximum(batches: DataFrame, order_col: str, value_col: str,
 
 
 def incremental_environment(readings: DataFrame, per_site: bool = False,
-                            buckets: int = 64, start_cursor=None) -> DataFrame:
+                            buckets: int = 64, stored: DataFrame | None = None) -> DataFrame:
     """Environment readings after an incremental load in fetch order.
 
     Batches are the rows of one ``fetched_at``.  A batch keeps rows whose
@@ -116,8 +116,8 @@ def incremental_environment(readings: DataFrame, per_site: bool = False,
     accepted exactly when its ``read_at`` is greater than the maximum
     ``read_at`` of all earlier batches, which :func:`prior_maximum` computes
     without replaying batches.  With ``per_site`` the cursor and the key are
-    kept per site.  ``start_cursor`` is the maximum ``read_at`` already
-    stored by earlier runs.
+    kept per site.  ``stored`` holds the readings of earlier runs; their
+    maximum ``read_at`` is where this load starts.
     """
     part = ["site"] if per_site else []
     batch_max = readings.groupBy(*part, "fetched_at").agg(F.max("read_at").alias("batch_max"))
@@ -125,8 +125,13 @@ def incremental_environment(readings: DataFrame, per_site: bool = False,
     joined = readings.join(cursors.select(*part, "fetched_at", F.col("prior_max")),
                            [*part, "fetched_at"], "inner")
     cursor = F.col("prior_max")
-    if start_cursor is not None:
-        cursor = F.greatest(cursor, F.lit(start_cursor))
+    if stored is not None:
+        if per_site:
+            last = stored.groupBy(F.col("site").alias("_site")).agg(F.max("read_at").alias("_last"))
+            joined = joined.join(last, F.col("site").eqNullSafe(F.col("_site")), "left")
+        else:
+            joined = joined.withColumn("_last", F.lit(stored.agg(F.max("read_at")).first()[0]).cast("timestamp"))
+        cursor = F.greatest(cursor, F.col("_last"))
     fresh = joined.where(cursor.isNull() | (F.col("read_at") > cursor))
     key = [*part, "fetched_at", "read_at"]
     rank = F.struct("site", "water_temperature", "water_level", "conductivity")

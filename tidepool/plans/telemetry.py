@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as tel
 from tidepool.session import new_run_dir
 from tidepool.sinks.keyed import append_new_keys, export_partitioned, merge_by_key
-from tidepool.sinks.versioned import read_text_file, write_text_file
+from tidepool.sinks.versioned import path_exists
 from tidepool.sources.tables import SCHEMAS, read_table, table_path
 
 DETECTIONS_STORED = ("tag string, detected_at timestamp, site string, reader string, antenna int, "
@@ -28,23 +25,24 @@ def load_detections(spark: SparkSession, target: str, fetched: DataFrame) -> Non
 
 
 def merge_voltage(spark: SparkSession, target: str, fetched: DataFrame) -> None:
-    """Merge reader voltage by (site, read_at); later fetches replace earlier ones."""
+    """Merge reader voltage by (site, read_at); the latest fetch stays, whatever the order of loads."""
     batch = (tel.merged_reader_voltage(fetched)
              .withColumn("read_year", F.year(utc_date(F.col("read_at")))))
-    merge_by_key(spark, target, batch, list(tel.VOLTAGE_KEY), ["site", "read_year"], VOLTAGE_STORED)
+    merge_by_key(spark, target, batch, list(tel.VOLTAGE_KEY), ["site", "read_year"], VOLTAGE_STORED,
+                 tel.VOLTAGE_ORDER)
 
 
 def load_environment(spark: SparkSession, target: str, fetched: DataFrame,
                      per_site: bool = False) -> None:
-    """Incremental environment load; the cursor is stored next to the table."""
-    stored = read_text_file(spark, f"{target}/_cursor.json")
-    start = json.loads(stored)["read_at"] if stored else ""
-    start = _dt.datetime.fromisoformat(start) if start else None
-    rows = tel.incremental_environment(fetched, per_site=per_site, start_cursor=start)
+    """Append the readings newer than the stored ones.
+
+    The cursor is read from the stored table itself, so a load that stopped
+    at any point can be repeated.
+    """
+    stored = (spark.read.schema(SCHEMAS["environment_readings"]).parquet(target)
+              if path_exists(spark, target) else None)
+    rows = tel.incremental_environment(fetched, per_site=per_site, stored=stored)
     rows.write.mode("append").parquet(target)
-    cursor = spark.read.parquet(target).agg(F.max("read_at")).first()[0]
-    write_text_file(spark, f"{target}/_cursor.json",
-                    '{"read_at": "%s"}' % (cursor.isoformat() if cursor else ""), overwrite=True)
 
 
 def sync_detections_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,9 +36,12 @@ def _touched_filter(df: DataFrame, partition_cols: Sequence[str]):
 def clustered(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str] = ()) -> DataFrame:
     """Range-partition rows by the output layout so each folder is written by
     few tasks (few files), while a very large folder is still split across
-    several tasks by the following ``order_cols``."""
+    several tasks by the following ``order_cols``.  The partition count is
+    explicit, since small partitions would otherwise be merged into one task
+    that writes every folder."""
     cols = [*partition_cols, *order_cols]
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -58,9 +61,13 @@ def _swap_in(spark: SparkSession, target: str, staging: str, columns: Sequence[s
 
 
 def merge_by_key(spark: SparkSession, target: str, batch: DataFrame, keys: Sequence[str],
-                 partition_cols: Sequence[str], schema: str | None = None) -> None:
+                 partition_cols: Sequence[str], schema: str | None = None,
+                 order: Sequence[str] = ()) -> None:
     """Rows of ``batch`` replace stored rows with the same key; others stay.
 
+    With ``order``, the row greatest by those columns (nulls lowest) stays,
+    stored or new, so batches may arrive in any order and be cut anywhere.
+
     ``batch`` must already hold one row per key.  Only partitions the batch
     reaches are rewritten: their merged content is first written to a
     staging folder (a path cannot be overwritten while it is read) and then
@@ -82,8 +89,12 @@ def merge_by_key(spark: SparkSession, target: str, batch: DataFrame, keys: Seque
         if n == 0:
             return
         kept = stored.where(touched)
-        kept = kept.join(batch.select(*keys), _null_safe_keys(kept, batch, keys), "left_anti")
-        merged = kept.unionByName(batch.select(*stored.columns))
+        if order:
+            merged = (kept.unionByName(batch.select(*stored.columns)).groupBy(*keys)
+                      .agg(F.max_by(F.struct(*stored.columns), F.struct(*order)).alias("r")).select("r.*"))
+        else:
+            kept = kept.join(batch.select(*keys), _null_safe_keys(kept, batch, keys), "left_anti")
+            merged = kept.unionByName(batch.select(*stored.columns))
         staging = new_run_dir(spark, "merge-staging")
         clustered(merged, partition_cols, keys).write.partitionBy(*partition_cols).parquet(staging)
         entry = {"id": staging.rstrip("/").rsplit("/", 1)[-1], "staging": staging}

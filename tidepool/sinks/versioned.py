@@ -8,7 +8,7 @@ job reads it.  A versioned table is a folder::
 
 Writers put every table of a release under a new version folder and only
 then create the commit record; readers resolve the newest commit record.
-Creating one small file is atomic on HDFS and object stores alike, so
+The record is written under a temporary name and renamed, so
 readers never see a half-written release, and several tables published in
 one commit appear together or not at all.  Old versions are left in place.
 """
@@ -35,13 +35,21 @@ def _new_version() -> str:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create one small file through the cluster's file system."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, overwrite)
+    """Create one small file through the cluster's file system; it appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    fs, temporary = _fs(spark, f"{folder}/_{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE if overwrite else rename.NONE
+    target = fs.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(temporary), target, options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
