@@ -3,7 +3,7 @@
 import random
 import re
 
-from tidepool.llm.line_dedup import MAX_UNITS, MIN_CHARS, remove_repeated_lines
+from tidepool.llm.line_dedup import MAX_UNITS, MIN_CHARS, MIN_LIST_CHARS, remove_repeated_lines
 
 BORDER = re.compile(r"(?<=\n)(?!\Z)|(?<=[a-z][.!?] )(?!\Z)")
 
@@ -24,6 +24,9 @@ def expected(rows):
                     if size >= MIN_CHARS:
                         found.add((min(at, at + step * n), n + 1))
                         break
+                else:
+                    if size >= MIN_LIST_CHARS:
+                        found.add((min(at, at + step * n), n + 1))
         return sorted(found)
 
     first = {}
@@ -58,6 +61,13 @@ def test_matches_brute_force(spark):
     assert got[500] == "" or len(rows[0][1]) < MIN_CHARS
 
 
+def test_repeated_list_of_short_lines(spark):
+    lines = "".join(f"item {i:02d}\n" for i in range(30))
+    rows = [(1, "A first text.\n" + lines + "Its end."), (2, "Another text.\n" + lines + "Another end.")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Another text.\nAnother end."}
+
+
 def test_odd_rows(spark):
     long = "one sentence that many texts hold and that is certainly long enough to count as a passage of its own, by far and without any doubt. "
     rows = [(1, None, "x"), (2, "", "x"), (3, long, "x"), (3, long, "x"), (3, "another text with the same id. " + long, "y"), (4, long, None)]

@@ -1,7 +1,8 @@
 """Removal of repeated runs of lines, found by winnowing.
 
 Lines, and sentences within a line, are the units of a text.  A window is the
-shortest run of units from some unit on that reaches ``MIN_CHARS`` characters;
+shortest run of units from some unit on that reaches ``MIN_CHARS`` characters,
+or ``MAX_UNITS`` short units that reach at least ``MIN_LIST_CHARS`` together;
 the unit with the smallest hash in each window is a fingerprint.  Two texts that
 share a window share its fingerprint, so every repeated run of that length is
 guaranteed to be found, although only the fingerprints are compared first.
@@ -26,17 +27,19 @@ from tidepool.session import materialize
 
 MIN_CHARS = 120
 MAX_UNITS = 8
+MIN_LIST_CHARS = 40  # for runs of short lines, such as lists and verse
 # After a line break, or after the blank that follows the end of a sentence.
 # The first condition only rules out most places quickly.
 UNIT_BORDER = r"(?<=[\n ])(?<=\n|\p{L}[.!?] )(?!\z)"
 
 
 def _window_units(step: int) -> str:
-    """SQL for the number of units from ``i`` on, forwards or backwards, that reach MIN_CHARS."""
+    """SQL for the number of units from ``i`` on, forwards or backwards, that make a window."""
     sums, branches = [], []
     for n in range(MAX_UNITS):
         sums.append(f"get(chars, i + ({step * n}))")
         branches.append(f"WHEN {' + '.join(sums)} >= {MIN_CHARS} THEN {n + 1}")
+    branches.append(f"WHEN {' + '.join(sums)} >= {MIN_LIST_CHARS} THEN {MAX_UNITS}")
     return f"CASE {' '.join(branches)} END"
 
 
