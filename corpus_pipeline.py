@@ -32,9 +32,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash component."""
-    kept = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each SimHash component: the one with the smallest id.
+
+    Rows are numbered first, so that repeated and missing ids are told apart.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    texts = rows.select("number", "row.doc_id", "row.text")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = (near_duplicate_components(texts, "number").join(texts.select("number", "doc_id"), "number")
+            .groupBy("component_id").agg(F.min_by("number", order).alias("number")))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
