@@ -58,7 +58,8 @@ def repeated_windows(units: DataFrame) -> DataFrame:
         CAST(w.first + array_position(s, array_min(s)) - 1 AS INT) AS position)), 1)))""")
     fingerprints = materialize(units.withColumn("starts", starts).select("id", F.explode(lowest).alias("f"))
                                .select("id", "f.hash", "f.position"), "fingerprints")
-    shared = fingerprints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    # Both counts are written before their joins: only joins between two plain tables are split at a very common key.
+    shared = materialize(fingerprints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared")
     matched = (fingerprints.join(shared, "hash", "left_semi").groupBy("id")
                .agg(F.collect_set("position").alias("positions")))
     # Windows that begin at or before a shared fingerprint, and windows that end at or after it.
@@ -69,8 +70,8 @@ def repeated_windows(units: DataFrame) -> DataFrame:
                .where("w.n IS NOT NULL")
                .select("id", "w.first", F.col("w.n").alias("n"), F.expr("xxhash64(slice(hashes, w.first + 1, w.n))").alias("content")))
     windows = materialize(windows, "windows")
-    origin = (windows.groupBy("content").agg(F.min(F.struct("id", "first")).alias("origin"), F.count(F.lit(1)).alias("copies"))
-              .where("copies > 1"))
+    origin = materialize(windows.groupBy("content").agg(F.min(F.struct("id", "first")).alias("origin"), F.count(F.lit(1)).alias("copies"))
+                         .where("copies > 1").select("content", "origin"), "origins")
     # A run that overlaps its own first occurrence stays.
     later = (F.col("id") > F.col("origin.id")) | ((F.col("id") == F.col("origin.id")) & (F.col("first") >= F.col("origin.first") + F.col("n")))
     return windows.join(origin, "content").where(later).select("id", "first", "n", "content")
