@@ -12,6 +12,7 @@ dataset with very many resources across tasks.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -159,13 +160,17 @@ def dataset_search_text(datasets: DataFrame) -> DataFrame:
 RESOURCE_COLUMNS = ["id", "dataset_id", "resource_type", "title", "description", "uri", "extent"]
 
 
-def union_resources(resources: DataFrame) -> DataFrame:
-    """Type each resource: raster, vector (tabular with extent) or table."""
+def resource_type_col() -> Column:
+    """Type of a resource: raster, vector (tabular with extent) or table."""
     kind = F.col("kind")
-    rtype = (F.when(kind == "raster", F.lit("raster"))
-             .when((kind == "tabular") & F.col("extent").isNotNull(), F.lit("vector"))
-             .when(kind == "tabular", F.lit("table")))
-    return resources.select("id", "dataset_id", rtype.alias("resource_type"),
+    return (F.when(kind == "raster", F.lit("raster"))
+            .when((kind == "tabular") & F.col("extent").isNotNull(), F.lit("vector"))
+            .when(kind == "tabular", F.lit("table")))
+
+
+def union_resources(resources: DataFrame) -> DataFrame:
+    """Each resource with its type."""
+    return resources.select("id", "dataset_id", resource_type_col().alias("resource_type"),
                             "title", "description", "uri", "extent")
 
 
@@ -203,12 +208,16 @@ def search_resources(resources: DataFrame, datasets: DataFrame, text: str) -> Da
 # Per-dataset sections joined to resources
 # --------------------------------------------------------------------------
 
-def dataset_sections(datasets: DataFrame, lang: str = "en") -> DataFrame:
+def dataset_sections(datasets: DataFrame, lang: str = "en", carried: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per dataset: title, preferred-language abstract, first licence
-    (preferred language, else the lowest language), and flat keywords."""
+    (preferred language, else the lowest language), and flat keywords.
+
+    ``carried`` names further columns to take along, so that callers need no
+    second join to the datasets."""
+    carried = carried or {}
     base = datasets.select(F.col("id").alias("d_id"), F.col("title").alias("d_title"),
                            descriptions_col().alias("descs"), rights_col().alias("rights"),
-                           subjects_col().alias("subjects"))
+                           subjects_col().alias("subjects"), *[c.alias(name) for name, c in carried.items()])
     abstracts = abstracts_col("descs")
     licences = F.array_sort(first_license_col("rights"),
                             lambda a, b: F.when(a["lang"].isNull() & b["lang"].isNull(), 0)
@@ -223,7 +232,7 @@ def dataset_sections(datasets: DataFrame, lang: str = "en") -> DataFrame:
         "d_id", "d_title",
         F.get(F.filter(abstracts, lambda a: a["lang"] == F.lit(lang)), 0)["abstract"].alias("d_abstract"),
         licence["rights"].alias("rights"), licence["rights_uri"].alias("rights_uri"),
-        F.coalesce(flat_keywords_col("subjects"), F.array().cast("array<string>")).alias("keywords"))
+        F.coalesce(flat_keywords_col("subjects"), F.array().cast("array<string>")).alias("keywords"), *carried)
 
 
 def _combined_title(dataset_title: Column, resource_title: Column) -> Column:
