@@ -45,3 +45,14 @@ def test_columns_spans_and_odd_rows(spark, monkeypatch):
     got = [tuple(r) for r in dc.contaminated_documents(docs, bench).orderBy("doc_id").collect()]
     assert got == [(1, 9, 7, 7 + len(item), 0), (5, 9, 7000, 7000 + len(item), 0)]
     assert dc.contaminated_documents(docs, bench.where(F.lit(False))).count() == 0
+
+
+def test_layout_of_white_space_does_not_count_as_edits(spark):
+    item = "def total(rows):\n    result = 0\n    for row in rows:\n        if row.valid:\n            result += row.amount\n\n    return result"
+    text = f"  Task:\n\n\n{item}\n\n  Good luck."
+    docs = spark.createDataFrame([(1, text), (2, text.replace(" ", "\u00a0\t")), (3, " ".join(text.split()))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r["doc_id"]: r for r in dc.contaminated_documents(docs, bench).collect()}
+    assert sorted(got) == [1, 2, 3] and all(r["edits"] == 0 for r in got.values())
+    assert text[got[1]["start"]:got[1]["end"]] == item
+    assert text.replace(" ", "\u00a0\t")[got[2]["start"]:got[2]["end"]] == item.replace(" ", "\u00a0\t")

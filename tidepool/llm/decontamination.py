@@ -6,14 +6,16 @@ document minus position in the item) differ by at most e.  So shared q-grams are
 counted in diagonal bands of width 2e that overlap by half; only bands that
 reach the bound are kept, and each is verified by a banded alignment.
 
-Texts are compared lower-cased with white space as single characters.  Null and
-empty texts match nothing.  Items shorter than q characters carry too little
+Texts are compared lower-cased, with each run of white space as one blank, so
+indented code and tables match whatever their layout; spans are reported in the
+original text.  Null and empty texts match nothing.  Items shorter than q characters carry too little
 evidence and are skipped.  Very long texts are searched in overlapping windows.
 The benchmark is indexed in blocks of bounded size, whatever its total size.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,17 +32,27 @@ MATCH_TYPE = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: i
 
 _FACTOR = 0x9E3779B1
 _FILTER_BITS = 22
+_SPACES = re.compile(r"\s\s+")
 _BORDER = "￿"  # a noncharacter between joined texts
 
 
-def _plain(text: str) -> str:
-    """Lower case, one character for one character, with white space as spaces."""
+def _plain(text: str) -> tuple[str, np.ndarray, np.ndarray]:
+    """Lower case with runs of white space as one blank and none at the ends.
+
+    Also returns the places of the shortened runs and the number of characters
+    left out before the first, after the first and so on.
+    """
     low = text.lower()
-    if len(low) != len(text):
+    if len(low) != len(text):  # one character for one character
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    for space in "\n\t\r\v\f":
-        low = low.replace(space, " ")
-    return low
+    plain = " ".join(low.split())
+    left_out = [len(low) - len(low.lstrip())]
+    places = []
+    if len(plain) < len(low):
+        for run in _SPACES.finditer(low, left_out[0], len(low.rstrip())):
+            places.append(run.start() - left_out[-1])
+            left_out.append(left_out[-1] + run.end() - run.start() - 1)
+    return plain, np.array(places, dtype=np.int64), np.array(left_out, dtype=np.int64)
 
 
 def _qgram_hashes(text: str, q: int) -> np.ndarray:
@@ -102,7 +114,7 @@ class BenchmarkIndex:
         self.q, self.ids, self.texts = q, [], []
         hashes, owners, places = [], [], []
         for item_id, text in items:
-            text = " ".join(_plain(text).split())
+            text = _plain(text)[0]
             if len(text) < q:
                 continue
             grams = _qgram_hashes(text, q)
@@ -156,14 +168,13 @@ class BenchmarkIndex:
                 yield item, begin + found[1], begin + found[2], found[0]
 
 
-def _windows(texts: list[str | None], overlap: int) -> Iterator[tuple[list[tuple[int, int, int]], str]]:
+def _windows(texts: list[str], overlap: int) -> Iterator[tuple[list[tuple[int, int, int]], str]]:
     """Join texts into buffers of bounded size; long texts are cut into overlapping windows.
 
     Yields the buffer with rows (text number, buffer position, text position).
     """
     parts, buffer, size = [], [], 0
     for number, text in enumerate(texts):
-        text = _plain(text or "")
         for at in range(0, max(1, len(text) - overlap), WINDOW_CHARS):
             piece = text[at:at + WINDOW_CHARS + overlap]
             parts.append((number, size, at))
@@ -183,11 +194,14 @@ def _matcher(index: BenchmarkIndex) -> Callable[[Column], Column]:
     @F.pandas_udf(MATCH_TYPE)
     def matches(texts: pd.Series) -> pd.Series:
         found: list[dict] = [{} for _ in range(len(texts))]
-        for parts, buffer in _windows(texts.tolist(), overlap):
+        plain = [_plain(text or "") for text in texts]
+        for parts, buffer in _windows([p[0] for p in plain], overlap):
             begins = [p[1] for p in parts]
             for item, start, end, edits in shared.find(buffer):
                 number, begin, at = parts[int(np.searchsorted(begins, start, "right")) - 1]
-                found[number][shared.ids[item], start - begin + at] = (end - begin + at, edits)
+                _, places, left_out = plain[number]
+                first, last = (int(p + left_out[np.searchsorted(places, p)]) for p in (start - begin + at, end - 1 - begin + at))
+                found[number][shared.ids[item], first] = (last + 1, edits)
         return pd.Series([[{"item_id": i, "start": s, "end": e, "edits": d} for (i, s), (e, d) in sorted(m.items())]
                           for m in found])
     return matches
