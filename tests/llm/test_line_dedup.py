@@ -20,7 +20,7 @@ def expected(rows):
                 for n in range(MAX_UNITS):
                     if not 0 <= at + step * n < len(parts):
                         break
-                    size += len(parts[at + step * n])
+                    size += len(parts[at + step * n].strip()) + 1
                     if size >= MIN_CHARS:
                         found.add((min(at, at + step * n), n + 1))
                         break
@@ -32,12 +32,12 @@ def expected(rows):
     first = {}
     for i in sorted(units):
         for at, n in windows(units[i]):
-            first.setdefault(tuple(u.strip(" ") for u in units[i][at:at + n]), (i, at))
+            first.setdefault(tuple(u.strip() for u in units[i][at:at + n]), (i, at))
     out = {}
     for i, parts in units.items():
         gone = set()
         for at, n in windows(parts):
-            doc, place = first[tuple(u.strip(" ") for u in parts[at:at + n])]
+            doc, place = first[tuple(u.strip() for u in parts[at:at + n])]
             if doc < i or (doc == i and at >= place + n):
                 gone.update(range(at, at + n))
         out[i] = "".join(u for k, u in enumerate(parts) if k not in gone)
@@ -68,6 +68,14 @@ def test_repeated_list_of_short_lines(spark):
     assert got == {1: rows[0][1], 2: "Another text.\nAnother end."}
 
 
+def test_passage_at_any_place_in_a_line(spark):
+    passage = "This one sentence stands in many texts, at the end of some and before a line break in others, and it is long enough to be a passage."
+    rows = [(1, f"The first text. {passage}"), (2, f"The second text.\n{passage}\nIts end."), (3, f"The third text. \t{passage}\r\nIts own end."),
+            (4, f"The fourth text. {passage} More in the same line.")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "The second text.\nIts end.", 3: "The third text. Its own end.", 4: "The fourth text. More in the same line."}
+
+
 def test_odd_rows(spark):
     long = "one sentence that many texts hold and that is certainly long enough to count as a passage of its own, by far and without any doubt. "
     rows = [(1, None, "x"), (2, "", "x"), (3, long, "x"), (3, long, "x"), (3, "another text with the same id. " + long, "y"), (4, long, None)]

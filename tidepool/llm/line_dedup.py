@@ -1,6 +1,9 @@
 """Removal of repeated runs of lines, found by winnowing.
 
-Lines, and sentences within a line, are the units of a text.  A window is the
+Lines, and sentences within a line, are the units of a text.  They are compared
+without the white space around them, so a sentence is the same inside a line,
+before a line break and at the end of a text; each counts with its bare length
+and one character for the space after it.  A window is the
 shortest run of units from some unit on that reaches ``MIN_CHARS`` characters,
 or ``MAX_UNITS`` short units that reach at least ``MIN_LIST_CHARS`` together;
 the unit with the smallest hash in each window is a fingerprint.  Two texts that
@@ -77,20 +80,26 @@ def repeated_windows(units: DataFrame) -> DataFrame:
     return windows.join(origin, "content").where(later).select("id", "first", "n", "content")
 
 
+def _bare(unit: Column) -> Column:
+    """A unit without the blanks, tabs and line breaks around it."""
+    return F.trim(unit, F.lit(" \t\r\n"))
+
+
 def _unit_columns(text: Column) -> list[Column]:
     units = F.split(text, UNIT_BORDER)
-    return [F.transform(units, lambda u: F.xxhash64(F.trim(u))).alias("hashes"), F.transform(units, F.length).alias("chars")]
+    return [F.transform(units, lambda u: F.xxhash64(_bare(u))).alias("hashes"),
+            F.transform(units, lambda u: F.length(_bare(u)) + 1).alias("chars")]
 
 
 def _cut_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row of ``docs`` as a struct ``row``, with its shortened ``text`` and ``removed_units``."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    units = materialize(texts.where(F.length("text") >= MIN_CHARS).select("id", *_unit_columns(F.col("text"))).distinct(), "units")
+    units = materialize(texts.where(F.length("text") >= MIN_LIST_CHARS - 1).select("id", *_unit_columns(F.col("text"))).distinct(), "units")
     repeats = repeated_windows(units).groupBy("id").agg(F.collect_set(F.struct("first", "n", "content")).alias("repeats"))
 
     # The units are bound as a lambda's argument, so that each text is split once.
     def cut(parts: Column) -> Column:
-        hashes = F.transform(parts, lambda u: F.xxhash64(F.trim(u)))
+        hashes = F.transform(parts, lambda u: F.xxhash64(_bare(u)))
         # Rows that share an id may differ in text, so each window is checked against the row's own units.
         removed = F.element_at(F.transform(F.array(hashes), lambda h: F.array_distinct(F.flatten(F.transform(
             F.filter("repeats", lambda r: F.xxhash64(F.slice(h, r["first"] + 1, r["n"])) == r["content"]),
