@@ -29,6 +29,16 @@ def test_word_encoder_equals_tokenizer(tokenizer_path):
         assert np.frombuffer(raw, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_control_characters_and_combining_marks_keep_their_ids(tokenizer_path):
+    # Made up for the test: separators as in text taken from PDF files, and letters with marks of their own.
+    texts = [f"left{c}right {c} end" for c in "\x1c\x1d\x1e\x1f\x85\u00a0\u2028"]
+    texts += [f"Word {c}{chr(m)}x Σ{chr(m)} end" for c in "HTWYJIaé" for m in range(0x300, 0x370)]
+    texts += [t.replace("Σ", "S") for t in texts] + ["हिन्दी क़लम", "Tiếng Việt", "\u212b \u2126"]
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path), WordEncoder(tokenizer_path)
+    for text, raw in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(raw, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark, tokenizer_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length string")
     rows = pack_documents(docs, tokenizer_path, sequence_tokens=64).collect()

@@ -14,6 +14,8 @@ as rows, so repeated ids are packed as separate documents.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +34,8 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
 MARKS = ".,!?;:*%$&#"
+# A special token, which is matched before lower-casing, or characters that only Python takes for white space.
+NOT_BY_WORD = re.compile(r"<\||[\x1c-\x1f]")
 
 
 class WordEncoder:
@@ -86,10 +90,11 @@ class WordEncoder:
             group: list[list[str] | str] = []
             for text in texts[at:at + 100]:
                 text = text or ""
-                if "<|" in text:  # may spell a special token, which is matched before lower-casing
-                    group.append(text)
-                else:  # a capital sigma or dotted I is lower-cased differently by the tokenizer
-                    group.append((text if "Σ" in text or "İ" in text else text.lower()).split())
+                # A capital sigma or dotted I is lower-cased differently by the tokenizer.
+                low = text if "Σ" in text or "İ" in text else text.lower()
+                # The tokenizer composes characters before it lower-cases them, which can give other ones.
+                composed = unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", low)
+                group.append(low.split() if composed and not NOT_BY_WORD.search(text) else text)
             words = {w for item in group if isinstance(item, list) for w in item}
             new = words.difference(self.ids)
             if new:
