@@ -26,6 +26,8 @@ def test_language_held_out_accuracy():
     got = model.predict([t for _, t in rows[120:]])
     assert (got["lang_pred"] == [lang for lang, _ in rows[120:]]).mean() >= 0.95
     assert model.predict([None, "", "12 !"])["lang_pred"].tolist() == ["und"] * 3
+    assert model.predict(["© 2024", "€ 100 – 200", "🙂 🙂", "١٢٣"])["lang_pred"].tolist() == ["und"] * 4
+    assert model.predict(["© 2024 schein", "é"])["lang_pred"].isin(list(SYLLABLES)).all()
     assert LanguageModel([], []).predict(["text"])["lang_pred"].tolist() == ["und"]
     code = codewords(8)
     assert min((code[a] != code[b]).sum() for a in range(8) for b in range(a)) >= 5

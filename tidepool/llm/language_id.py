@@ -95,7 +95,7 @@ class LanguageModel:
                 three, four = _grams(data)
                 stops = np.append(starts[1:], len(data))
                 for number, (start, stop) in enumerate(zip(starts, stops), first):
-                    if not letter_mask(data[start:stop]).any():
+                    if not any(map(str.isalpha, texts[number] or "")):
                         continue
                     counts = (np.bincount(three[start:stop], minlength=BINS) + np.bincount(four[start:stop], minlength=BINS)).astype(np.float32)
                     bits = counts @ self.weights / np.sqrt(counts @ counts) + self.bias
