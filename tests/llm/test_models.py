@@ -85,6 +85,24 @@ def test_surrogates(spark):
     assert {r["text"] for r in got if not r["replaced"]} == {None, "", "nothing"}
 
 
+def test_surrogates_cover_whole_secrets_and_all_mentions_of_a_name(spark):
+    # All names and secrets here are made up for the test.
+    token = "k7Qz" * 200
+    texts = [f"token={token} end", '{"password": "abc def 12345", "user": 7}', f'api_key: "{token}"',
+             "Dr. Martin Luther Kingsol spoke. Later Kingsol's friend met Martin Kingsol. The end.",
+             "Prof. Dr. J. R. van Dornik The lecture. Dornik left. The end."]
+    got = {r["doc_id"]: r["text"] for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    assert got[0].startswith("token=") and got[0].endswith(" end") and len(got[0]) == len(texts[0])
+    assert "k7Qz" not in got[0] + got[2]
+    assert got[1].startswith('{"password": "') and got[1].endswith('", "user": 7}') and not {"abc", "def", "12345"} & set(got[1].replace('"', " ").replace(",", " ").split())
+    first, _, last = got[3].split()[1:4]
+    assert not any(w in got[3] for w in ("Martin", "Luther", "Kingsol"))
+    assert got[3].endswith(f"Later {last}'s friend met {first} {last}. The end.")
+    words = got[4].split()
+    assert words[:2] == ["Prof.", "Dr."] and words[2] != "J." and words[3] != "R." and words[4] == "van"
+    assert got[4].endswith(f"van {words[5]} The lecture. {words[5]} left. The end.") and words[5] != "Dornik"
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(9)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 16]) for i in range(300)]

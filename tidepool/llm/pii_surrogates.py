@@ -6,7 +6,8 @@ key.  Surrogates keep type and format: letters stay letters of the same case,
 digits stay digits, an IP address stays valid and a card number keeps a valid
 check digit.  People named after a title get a first name of the gender that the
 title tells, in the script of the name; first names and surnames are replaced
-apart, so a full name and a later mention by surname stay together.
+apart, so a full name and a later mention by surname stay together.  Later
+mentions in the same document are found without a title as well.
 
 Surrogates are checked against each other and against all real entities.  Where
 two would be the same, all but the first are drawn again, so different entities
@@ -19,30 +20,44 @@ the id and text columns are read.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidepool.session import materialize
 
 MAX_DRAWS = 50
 
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# Capitalised words that often follow a name or begin a sentence; they do not continue a name.
+COMMON = ("The|This|That|These|An|And|But|Or|If|In|On|At|By|To|For|From|With|As|It|Its|Is|Was|Has|He|She|His|Her|They|We|You|My|I|When|"
+          "Who|What|Der|Die|Das|Ein|Eine|Er|Sie|Es|Und|Im|Am|Le|La|Les|Il|Elle|Un|Une|Et|En|El|Los|Las|Y|В|Во|На|И|Он|Она|Они|Это|Не|Но|По")
+# A name word ends before a possessive 's.
+_WORD = r"\p{Lu}(?=\p{L}|['’-]\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
+_LEAD = r"(?:(?:van|von|de|der|den|del|della|di|da|dos|du|la|le|bin|ibn|al|el|ter|ten|zu) |\p{Lu}\.[ -]?){0,8}"
+_PERSON = rf"{_LEAD}{_WORD}(?: {_LEAD}(?!(?:{COMMON})(?!\p{{L}})){_WORD})*+"
 TITLES = {
     "man": r"(?:Mr\.?|Herr|Monsieur|Señor|Sr\.|г-н)",
     "woman": r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|г-жа)",
     "anyone": r"(?:Dr\.?|Prof\.?)",
 }
+_TITLE = rf"(?:{'|'.join(TITLES.values())}) "
+_SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}"
+# A quoted secret goes to its closing quote, any other to the next blank or quote.
+_SECRET = r"""(?:"(?:[^"\\\r\n]|\\.){6,}+(?="|\z)|'(?:[^'\\\r\n]|\\.){6,}+(?='|\z)|["']?[^\s"']{6,}+)"""
 # The first pattern that fits an entity names its type.  A labelled secret keeps its label, a key its prefix.
 PATTERNS = {
     "email": r"[\p{L}\d._%+-]{1,64}@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63})+",
-    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,200}",
-    "key": r"\bAKIA[A-Z0-9]{12,20}",
+    "secret": _SECRET_LABEL + _SECRET,
+    "key": r"\bAKIA[A-Z0-9]{12,}+",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-} | {kind: rf"(?<!\p{{L}}){title} {_NAME}(?: {_NAME})?" for kind, title in TITLES.items()}
+} | {kind: rf"(?<!\p{{L}}){title} (?:{_TITLE}){{0,3}}(?!{_TITLE}){_PERSON}" for kind, title in TITLES.items()}
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-LABEL = rf"^((?i:password|passwd|secret|token|api[_-]?key)\s{{0,3}}[=:]\s{{0,3}}[\"']?|AKIA|(?:{'|'.join(TITLES.values())}) )"
+TITLED = "|".join(PATTERNS[kind] for kind in TITLES)
+LABEL = rf"^({_SECRET_LABEL}[\"']?|AKIA|(?:{_TITLE})+)"
+INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝŁŚŠŽŻČ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ")
 
 # Syllables for invented names, in the two scripts that the titles cover.
 LATIN = ("ba", "be", "bo", "da", "de", "do", "fa", "fe", "ga", "go", "ha", "he", "ja", "jo", "ka", "ke", "la", "le", "li", "lo", "ma",
@@ -115,15 +130,37 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise ValueError(f"no free surrogates after {MAX_DRAWS} draws")
 
 
-def _parts(entity: Column) -> Column:
-    """An entity's replaceable parts (kind, value) and the text before each."""
-    kind = F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("number"))
+def _other_initials(text: Column, key: str) -> Column:
+    """Every initial replaced by the next one in an order that depends on the key."""
+    old, new = "", ""
+    for letters in INITIALS:
+        order = sorted(letters, key=lambda c: hashlib.sha256(f"{key}\x1f{c}".encode()).digest())
+        old, new = old + "".join(order), new + "".join(order[1:] + order[:1])
+    return F.translate(text, old, new)
+
+
+def _parts(entity: Column, key: str, names: Column | None = None) -> Column:
+    """An entity's replaceable parts (kind, value) and the text before each.
+
+    ``names`` are the parts of the document's titled names; an entity of no
+    other type is a later mention of one of them.
+    """
+    kinds = [F.when(entity.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()]
+    if names is not None:
+        kinds.append(F.get(F.filter(names, lambda n: F.lower(n["value"]) == F.lower(entity)), F.lit(0))["kind"])
+        titled = entity.rlike(f"^(?:{TITLED})$")
+    else:
+        titled = F.lit(True)
+    kind = F.coalesce(*kinds, F.lit("number"))
     label = F.regexp_extract(entity, LABEL, 1)
-    words = F.split(F.substring(entity, F.length(label) + 1, F.length(entity)), " ")
+    rest = F.substring(entity, F.length(label) + 1, F.length(entity))
+    words, between = F.regexp_extract_all(rest, F.lit(_WORD), F.lit(0)), F.split(rest, _WORD)
     part = lambda lead, k, value: F.struct(lead.alias("lead"), k.alias("kind"), value.alias("value"))
-    whole = F.array(part(label, kind, F.substring(entity, F.length(label) + 1, F.length(entity))))
-    name = F.when(F.size(words) > 1, F.array(part(label, kind, F.get(words, F.lit(0))), part(F.lit(" "), F.lit("surname"), F.get(words, F.lit(1)))))
-    return F.when(kind.isin(*TITLES), F.coalesce(name, F.array(part(label, F.lit("surname"), F.get(words, F.lit(0)))))).otherwise(whole)
+    # The last word is the surname, those before it are first names.
+    name = F.transform(words, lambda w, i: part(
+        F.concat(F.when(i == 0, label).otherwise(F.lit("")), _other_initials(F.get(between, i), key)),
+        F.when(i == F.size(words) - 1, F.lit("surname")).otherwise(kind), w))
+    return F.when(titled, name).otherwise(F.array(part(label, kind, rest)))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,8 +169,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     parsed = materialize(
         texts.where(found).withColumn("row", F.monotonically_increasing_id())
-        .withColumn("literals", F.split("text", ENTITY)).withColumn("entities", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-        .withColumn("parts", F.transform("entities", _parts)).select("row", "id", "literals", "parts"), "entities")
+        .withColumn("names", F.array_distinct(F.transform(
+            F.flatten(F.transform(F.regexp_extract_all("text", F.lit(TITLED), F.lit(0)), lambda e: _parts(e, key))),
+            lambda p: F.struct(p["kind"].alias("kind"), p["value"].alias("value")))))
+        .withColumn("names", F.filter("names", lambda n: ~n["value"].rlike(f"^(?:{COMMON})$")))
+        .withColumn("pattern", F.when(F.size("names") == 0, F.lit(ENTITY)).otherwise(F.concat(
+            F.lit(ENTITY + r"|(?<!\p{L})(?:"), F.array_join(F.transform("names", lambda n: F.concat(n["value"], F.lit("|"), F.upper(n["value"]))), "|"),
+            F.lit(r")(?!\p{L})"))))
+        .withColumn("literals", F.split("text", F.col("pattern")))
+        .withColumn("entities", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
+        .withColumn("parts", F.transform("entities", lambda e: _parts(e, key, F.col("names")))).select("row", "id", "literals", "parts"), "entities")
     uses = parsed.select("row", F.posexplode("parts").alias("entity", "parts")).select("row", "entity", F.posexplode("parts").alias("part", "p"))
     uses = uses.select("row", "entity", "part", "p.lead", "p.kind", F.col("p.value").alias("original"), F.lower("p.value").alias("value"))
     surrogates = distinct_surrogates(uses.select("kind", "value").distinct(), key)
