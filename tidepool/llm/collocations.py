@@ -161,6 +161,8 @@ def count_phrases(dictionary: DataFrame, sizes: Sequence[int], filters: Sequence
                 for size in sizes:
                     at = held.possible(group, filters, size)
                     at = at[held.counted[at]]
+                    if not len(at):
+                        continue
                     phrases, number = held.distinct(at, size)
                     total = np.zeros(len(phrases), np.int64)
                     np.add.at(total, number, held.copies[at])
