@@ -25,7 +25,8 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -35,8 +36,8 @@ from tidepool.session import materialize, ship_code
 FIRST_FILE = "byte_bpe_50k.json"
 SECOND_FILE = "piece_bpe_32k.model"
 LANE_TOKENS, LANE_SEARCH = 256, 64
-TEXT_BLOCK = 1 << 20
-TOKEN_BLOCK = 1 << 19
+TEXT_BLOCK = 1 << 19
+LINK_BLOCK = 1 << 19
 COMMON_PAIRS = 1 << 20
 # How byte-level tokenizers split texts into words before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,52 +100,57 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, first: np.ndarray)
     return moves[moves > 0]
 
 
-def _blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Runs of rows whose sizes reach the limit together."""
-    block = (np.cumsum(sizes) - sizes) // limit
-    edges = np.flatnonzero(np.diff(block, prepend=-1, append=block[-1] + 1 if len(block) else -1))
-    yield from (slice(a, b) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()))
+def _blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows in which the text or binary column has about ``limit`` bytes, or one longer row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+        for start, end in zip(edges, [*edges[1:], len(sizes)]):
+            yield batch.slice(start, end - start)
+
+
+def _lists(parts: list[np.ndarray], dtype: type) -> pa.ListArray:
+    offsets = np.cumsum([0] + [len(part) for part in parts])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, dtype), *parts])))
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The tokens of both tokenizers and their merge, one row per document: row, id, a_ids, b_ids, moves."""
     ship_code(docs.sparkSession)
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = ByteLevelTokenizer(first_path), PieceTokenizer(second_path)
         lengths = [np.array([len(s) for s in side.spelling], np.int64) for side in sides]
         none = np.empty(0, np.int32)
-        for batch in batches:
-            batch = batch.reset_index(drop=True)
-            for block in _blocks(batch["text"].str.len().fillna(0).to_numpy(np.int64) + 1, TEXT_BLOCK):
-                rows = batch.iloc[block]
-                texts = [text or "" for text in rows["text"]]
-                ids = [[none] * len(texts), [none] * len(texts)]
-                moves, spelled = [b""] * len(texts), []
-                for i, (text, *pair) in enumerate(zip(texts, *(side.encode(texts) for side in sides))):
-                    want = (" " + text).encode()
-                    if text and all(b"".join(map(side.spelling.__getitem__, p)) == want for side, p in zip(sides, pair)):
-                        ids[0][i], ids[1][i] = (np.array(p, np.int32) for p in pair)
-                        spelled.append(i)
-                if spelled:
-                    ends = [np.cumsum(size[np.concatenate([side[i] for i in spelled])]) for size, side in zip(lengths, ids)]
-                    first = np.cumsum([0] + [len(ids[0][i]) for i in spelled])
-                    merged = merge_in_lockstep(*ends, first[:-1])
-                    after = np.flatnonzero(merged & 1)[first[1:] - 1] + 1  # links up to the end of each document
-                    for i, a, b in zip(spelled, [0, *after.tolist()], after.tolist()):
-                        moves[i] = merged[a:b].tobytes()
-                yield pd.DataFrame({"row": rows["row"].to_numpy(), "id": rows["id"].to_numpy(), "a_ids": ids[0], "b_ids": ids[1], "moves": moves})
+        for rows in _blocks(batches, "text", TEXT_BLOCK):
+            texts = [text or "" for text in rows["text"].to_pylist()]
+            ids = [[none] * len(texts), [none] * len(texts)]
+            moves, spelled = [b""] * len(texts), []
+            for i, (text, *pair) in enumerate(zip(texts, *(side.encode(texts) for side in sides))):
+                want = (" " + text).encode()
+                if text and all(b"".join(map(side.spelling.__getitem__, p)) == want for side, p in zip(sides, pair)):
+                    ids[0][i], ids[1][i] = (np.array(p, np.int32) for p in pair)
+                    spelled.append(i)
+            if spelled:
+                ends = [np.cumsum(size[np.concatenate([side[i] for i in spelled])]) for size, side in zip(lengths, ids)]
+                first = np.cumsum([0] + [len(ids[0][i]) for i in spelled])
+                merged = merge_in_lockstep(*ends, first[:-1])
+                after = np.flatnonzero(merged & 1)[first[1:] - 1] + 1  # links up to the end of each document
+                for i, a, b in zip(spelled, [0, *after.tolist()], after.tolist()):
+                    moves[i] = merged[a:b].tobytes()
+            yield pa.RecordBatch.from_arrays([rows["row"], rows["id"], *(_lists(side, np.int32) for side in ids), pa.array(moves, pa.binary())],
+                                             ["row", "id", "a_ids", "b_ids", "moves"])
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         align, f"row long, id {id_type}, a_ids array<int>, b_ids array<int>, moves binary")
 
 
 class Links:
     """The links of some aligned documents, as arrays over all of them."""
 
-    def __init__(self, rows: pd.DataFrame):
-        self.a, self.b = (np.concatenate([*rows[side], np.empty(0, np.int32)]).astype(np.int64) for side in ("a_ids", "b_ids"))
-        self.moves = np.frombuffer(b"".join(rows["moves"]), np.uint8)
+    def __init__(self, rows: pa.RecordBatch):
+        self.a, self.b = (rows[side].flatten().to_numpy().astype(np.int64) for side in ("a_ids", "b_ids"))
+        self.moves = np.frombuffer(b"".join(rows["moves"].to_pylist()), np.uint8)
         self.a_moves, self.b_moves, self.cut = self.moves & 1 > 0, self.moves & 2 > 0, self.moves == 3
         self.pairs = (self.a[np.cumsum(self.a_moves) - self.a_moves] << 32) + self.b[np.cumsum(self.b_moves) - self.b_moves]
 
@@ -167,20 +173,13 @@ def _numbers(ids: np.ndarray, last: np.ndarray, end: str) -> np.ndarray:
     return np.array([f"{i >> 1}{end if i & 1 else ','}" for i in distinct.tolist()], dtype=object)[place]
 
 
-def _link_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Links]]:
-    for batch in batches:
-        for block in _blocks(batch["moves"].str.len().to_numpy(np.int64) + 1, TOKEN_BLOCK):
-            rows = batch.iloc[block]
-            yield rows, Links(rows)
-
-
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """How many links join each pair of ids (pair, a_id, b_id, n), and whether no other pair of the b_id has more (best)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, links in _link_blocks(batches):
-            pair, n = np.unique(links.pairs, return_counts=True)
-            yield pd.DataFrame({"pair": pair, "n": n})
-    counted = materialize(aligned.select("a_ids", "b_ids", "moves").mapInPandas(count, "pair long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _blocks(batches, "moves", LINK_BLOCK):
+            pair, n = np.unique(Links(rows).pairs, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+    counted = materialize(aligned.select("a_ids", "b_ids", "moves").mapInArrow(count, "pair long, n long")
                           .groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     ids = counted.select("pair", F.shiftright("pair", 32).cast("int").alias("a_id"),
                          F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "n")
@@ -206,10 +205,11 @@ def alignment_summary(aligned: DataFrame, pairs: DataFrame, common_pairs: int =
     known, count, best = (common[c].to_numpy() for c in ("pair", "n", "best"))
     known, count, best = np.append(known, np.iinfo(np.int64).max), np.append(count, 0), np.append(best, False).astype(bool)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, links in _link_blocks(batches):
-            n_links = rows["moves"].str.len().to_numpy(np.int64)
-            n_a, n_b = (rows[side].str.len().to_numpy(np.int64) for side in ("a_ids", "b_ids"))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _blocks(batches, "moves", LINK_BLOCK):
+            links = Links(rows)
+            n_links, n_a, n_b = (size(rows[column]).to_numpy().astype(np.int64) for size, column in (
+                (pc.binary_length, "moves"), (pc.list_value_length, "a_ids"), (pc.list_value_length, "b_ids")))
             at = np.searchsorted(known, links.pairs)
             found = known[at] == links.pairs
             ends = np.cumsum(n_links)
@@ -217,14 +217,13 @@ def alignment_summary(aligned: DataFrame, pairs: DataFrame, common_pairs: int =
             def per_document(values: np.ndarray) -> np.ndarray:
                 total = np.append(0, np.cumsum(values))
                 return total[ends] - total[ends - n_links]
-            texts = links.group_texts(n_a + n_b)
-            yield pd.DataFrame({
-                "row": rows["row"].to_numpy(), "id": rows["id"].to_numpy(), "n_a": n_a, "n_b": n_b, "n_groups": per_document(links.cut),
-                "n_links": n_links, "n_best": per_document(found & best[at]), "count_sum": per_document(np.where(found, count[at], 0)),
-                "groups_sha256": [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts],
-                "rare": [links.pairs[a:b][~found[a:b]] for a, b in zip((ends - n_links).tolist(), ends.tolist())]})
+            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in links.group_texts(n_a + n_b)]
+            rare = [links.pairs[a:b][~found[a:b]] for a, b in zip((ends - n_links).tolist(), ends.tolist())]
+            counts = [n_a, n_b, per_document(links.cut), n_links, per_document(found & best[at]), per_document(np.where(found, count[at], 0))]
+            yield pa.RecordBatch.from_arrays([rows["row"], rows["id"], *map(pa.array, counts), pa.array(digests, pa.string()), _lists(rare, np.int64)],
+                                             ["row", "id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"])
     id_type = aligned.schema["id"].dataType.simpleString()
-    summary = materialize(aligned.mapInPandas(summarise, (
+    summary = materialize(aligned.mapInArrow(summarise, (
         f"row long, id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
         "groups_sha256 string, rare array<long>")), "alignment")
     rare = summary.select("row", F.explode("rare").alias("pair")).join(pairs.where(~is_common), "pair").groupBy("row").agg(
