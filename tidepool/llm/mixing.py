@@ -92,7 +92,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     sized = docs.select(
         F.col(id_col).alias("id"), text.alias("text"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(id_col, text_col).alias("key"))
-    ranges = _sorted_ranges(sized.select("source", "key", "size"), [F.col("source"), F.col("key")], "mix-order")
+    # Written first, since sorting reads its input twice.
+    ranges = _sorted_ranges(materialize(sized.select("source", "key", "size"), "mix-sizes"), [F.col("source"), F.col("key")], "mix-order")
     parts = materialize(_ranges_before(ranges, ["source"], ["size"]), "mix-ranges")
     targets = materialize(source_targets(parts.groupBy("source").agg(F.sum("range_size").alias("source_size")),
                                          weights, share, most_epochs), "mix-targets")
