@@ -65,7 +65,7 @@ def test_equals_counting_every_phrase(spark, rows, top):
 def test_chunks_overlap_by_their_window_and_cover_each_piece(rows):
     for _, text, _ in rows:
         got, piece = [], []
-        for chunk, closed in parse((text or "").encode(), 3, 4):
+        for chunk, closed in zip(*parse((text or "").encode(), 3, 4)):
             words = chunk.decode().split(" ")
             piece += words if closed else words[:-3]
             if closed:

@@ -7,10 +7,10 @@ number of its occurrences.  Phrases are counted inside the distinct chunks,
 weighted by these numbers.  A phrase that starts in the closing window belongs
 to the next chunk, so phrases in overlaps count once.
 
-Phrases grow from short to long.  A longer phrase can only be frequent if the
-shorter ones inside it are, so their hashes are kept in a bitmap of fixed size,
-and phrases that fail it are left out.  Hashes that collide only let through
-more phrases than needed; all counts are of the phrases themselves.
+A phrase can only be frequent if the words and word pairs inside it are.  These
+are first counted by hash, the hashes of frequent ones are kept in bitmaps of
+fixed size, and phrases that fail them are left out.  Hashes that collide only
+let through more phrases than needed; all counts are of the phrases themselves.
 
 A null text has no words and a null group counts as ``und``.  Repeated rows
 count every time, and texts of any length are read whole.  An empty table gives
@@ -20,15 +20,16 @@ no phrases.  Other columns are not read and may have any name.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidepool.llm.textarrays import row_blocks
 from tidepool.session import materialize, ship_code
 
 MIN_COUNT = 30
@@ -47,17 +48,24 @@ PIECE_END, BLANKS = re.compile(rb" *\n[ \n]*"), re.compile(rb"  +")
 POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
-def parse(text: bytes, overlap: int, chunk_words: int = CHUNK_WORDS) -> list[tuple[bytes, bool]]:
+def find_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word, where single blanks or line breaks follow each one."""
+    text = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero((text == 32) | (text == 10))
+    starts = np.append(0, ends[:-1] + 1)
+    place = np.arange(len(text)) - np.repeat(starts, ends - starts + 1)
+    hashes = np.add.reduceat(text * POWERS[place % 64], starts) - text[ends] * POWERS[(ends - starts) % 64]
+    return starts, ends, hashes ^ (hashes >> np.uint64(31))
+
+
+def parse(text: bytes, overlap: int, chunk_words: int = CHUNK_WORDS) -> tuple[list[bytes], np.ndarray]:
     """The chunks of a text (words joined by blanks), and whether each one closes its piece."""
     clean = BLANKS.sub(b" ", PIECE_END.sub(b"\n", text.translate(NORMAL))).strip(b" \n")
     if not clean:
-        return []
-    data = np.frombuffer(clean + b"\n", np.uint8)
-    ends = np.flatnonzero((data == 32) | (data == 10))
-    starts = np.append(0, ends[:-1] + 1)
-    closes_piece = data[ends] == 10
-    place = np.arange(len(data)) - np.repeat(starts, ends - starts + 1)
-    words = np.add.reduceat(data * POWERS[place % 64], starts)
+        return [], np.empty(0, bool)
+    clean += b"\n"
+    starts, ends, words = find_words(clean)
+    closes_piece = np.frombuffer(clean, np.uint8)[ends] == 10
     opens = np.append(True, closes_piece[:-1])
     windows = max(len(words) - overlap + 1, 0)
     hashes = sum((words[i:i + windows] * POWERS[i] for i in range(overlap)), np.zeros(windows, np.uint64))
@@ -69,118 +77,122 @@ def parse(text: bytes, overlap: int, chunk_words: int = CHUNK_WORDS) -> list[tup
     last = np.append(first[1:], len(words)) - 1
     closed = closes_piece[last]
     last = last + np.where(closed, 0, overlap)
-    return [(clean[a:b], done) for a, b, done in zip(starts[first].tolist(), ends[last].tolist(), closed.tolist())]
+    return [clean[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist())], closed
 
 
 def chunk_dictionary(docs: DataFrame, most_words: int = MOST_WORDS, text_col: str = "text", group_col: str = "lang") -> DataFrame:
     """Distinct chunks (group, chunk, closed, copies) of all texts."""
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = Counter(), 0
-
-        def emit() -> pd.DataFrame:
-            return pd.DataFrame([(group, chunk.decode(), closed, n) for (group, chunk, closed), n in held.items()],
-                                columns=["group", "chunk", "closed", "copies"])
-        for batch in batches:
-            for group, text in zip(batch["group"], batch["text"]):
-                data = text.encode()
-                held.update((group, *chunk) for chunk in parse(data, most_words - 1))
-                size += len(data)
-                if size > TEXT_BLOCK:
-                    yield emit()
-                    held, size = Counter(), 0
-        if held:
-            yield emit()
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_blocks(batches, "text", TEXT_BLOCK):
+            texts = defaultdict(list)
+            for group, text in zip(rows["group"].to_pylist(), rows["text"].to_pylist()):
+                texts[group].append(text)
+            for group, held in texts.items():
+                found, closed = parse("\n".join(held).encode(), most_words - 1)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array([group] * len(found)), pa.array(found, pa.string()), pa.array(closed)],
+                                                     ["group", "chunk", "closed"])
     texts = docs.select(F.coalesce(F.col(group_col), F.lit("und")).alias("group"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    found = texts.mapInPandas(chunks, "group string, chunk string, closed boolean, copies long")
-    return found.groupBy("group", "chunk", "closed").agg(F.sum("copies").alias("copies"))
+    found = texts.mapInArrow(chunks, "group string, chunk string, closed boolean")
+    return found.groupBy("group", "chunk", "closed").agg(F.count(F.lit(1)).alias("copies"))
 
 
-class PhraseFilter:
-    """A bitmap of fixed size over the hashes of phrases (group, phrase) with ``words`` words each."""
+class HashFilter:
+    """A bitmap of fixed size over the hashes of possibly frequent phrases."""
 
-    def __init__(self, phrases: DataFrame, words: int, bits: int = FILTER_BITS):
-        self.words = words
+    def __init__(self, hashes: DataFrame, bits: int = FILTER_BITS):
         self.map = np.zeros(bits // 8, np.uint8)
-        bit = F.pmod(F.xxhash64(F.concat_ws("\n", "group", "phrase")), F.lit(bits)) + 1
-        hashed = phrases.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+        bit = F.pmod("hash", F.lit(bits)) + 1
+        placed = hashes.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
         # One row of 4 KB for each 32,768 bits, whatever the number of phrases.
-        for row in hashed.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("map")).toLocalIterator():
+        for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("map")).toLocalIterator():
             self.map[4096 * (row["bucket"] - 1):4096 * row["bucket"]] = np.frombuffer(row["map"], np.uint8)
 
-    def holds(self, group: str, phrases: list[str]) -> np.ndarray:
-        hashes = np.array([xxhash.xxh64_intdigest(f"{group}\n{phrase}".encode(), 42) for phrase in phrases], np.uint64)
-        bits = (hashes % np.uint64(8 * len(self.map))).astype(np.int64)  # a power of two, so the sign does not matter
-        return (self.map[bits >> 3] >> (bits & 7)) & 1 == 1
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        bits = hashes % (8 * len(self.map))
+        return (self.map[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
 
 
 class ChunkWords:
-    """The words of some distinct chunks of one group, and the phrases between them."""
-
-    def __init__(self, chunks: pd.DataFrame, overlap: int):
-        self.words = " ".join(chunks["chunk"]).split(" ")
-        self.codes, _ = pd.factorize(np.array(self.words, dtype=object))
-        sizes = chunks["chunk"].str.count(" ").to_numpy(np.int64) + 1
-        # Words from each one to the end of its chunk.
-        self.left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.words))
-        self.copies = np.repeat(chunks["copies"].to_numpy(np.int64), sizes)
-        self.counted = np.repeat(chunks["closed"].to_numpy(bool), sizes) | (self.left > overlap)
-
-    def distinct(self, at: np.ndarray, size: int) -> tuple[list[str], np.ndarray]:
-        """The distinct phrases of ``size`` words at the given places, and the number of the phrase at each place."""
-        number, first = self.codes[at], np.arange(len(at))
-        for i in range(size):
-            key = number if i == 0 else number * (self.codes.max() + 1) + self.codes[at + i]
-            _, first, number = np.unique(key, return_index=True, return_inverse=True)
-        return [" ".join(self.words[p:p + size]) for p in at[first].tolist()], number
-
-    def possible(self, group: str, filters: Sequence[PhraseFilter], size: int) -> np.ndarray:
-        """Places where all shorter phrases inside a phrase of ``size`` words pass their filters."""
-        passing, known = np.ones(len(self.words), bool), 1
-        for f in filters:
-            at = self._runs(passing, known, f.words)
-            phrases, number = self.distinct(at, f.words)
-            passing = np.zeros(len(self.words), bool)
-            passing[at] = f.holds(group, phrases)[number]
-            known = f.words
-        return self._runs(passing, known, size)
-
-    def _runs(self, passing: np.ndarray, known: int, size: int) -> np.ndarray:
-        at = np.flatnonzero(passing & (self.left >= size))
-        for i in range(1, size - known + 1):
-            at = at[passing[at + i]]
+    """The words of some distinct chunks, and the phrases between them."""
+
+    def __init__(self, chunks: pa.RecordBatch, overlap: int):
+        self.text = "\n".join(chunks["chunk"].to_pylist()) + "\n"
+        data = self.text.encode()
+        _, ends, hashes = find_words(data)
+        last = np.flatnonzero(np.frombuffer(data, np.uint8)[ends] == 10)
+        sizes = np.diff(last, prepend=-1)
+        group = chunks["group"].dictionary_encode()
+        self.groups, codes = group.dictionary, group.indices.to_numpy()
+        salts = np.array([xxhash.xxh64_intdigest(name) for name in self.groups.to_pylist()], np.uint64)
+        self.group = np.repeat(codes, sizes)
+        self.hashes = hashes * (salts[self.group] | np.uint64(1))
+        self.left = np.repeat(last + 1, sizes) - np.arange(len(ends))  # words from each one to the end of its chunk
+        self.copies = np.repeat(chunks["copies"].to_numpy(), sizes)
+        self.counted = np.repeat(chunks["closed"].to_numpy(zero_copy_only=False), sizes) | (self.left > overlap)
+
+    def phrase_hashes(self, size: int) -> np.ndarray:
+        """The hash of the phrase of one or two words from each word on."""
+        hashes = self.hashes if size == 1 else self.hashes * POWERS[1] + np.append(self.hashes[1:], np.uint64(0))
+        return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
+
+    def possible(self, filters: Sequence[HashFilter], size: int) -> np.ndarray:
+        """Counted places where all single words and pairs inside a phrase of ``size`` words pass their filters."""
+        at = np.flatnonzero(self.counted & (self.left >= size))
+        for inner, known in enumerate(filters[:size], 1):
+            passing = known.holds(self.phrase_hashes(inner))
+            for i in range(size - inner + 1):
+                at = at[passing[at + i]]
         return at
 
 
-def count_phrases(dictionary: DataFrame, sizes: Sequence[int], filters: Sequence[PhraseFilter] = (),
-                  most_words: int = MOST_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
-    """Frequent phrases (group, words, phrase, n) of the given sizes in the texts behind a chunk dictionary."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, chunks in batch.groupby("group", sort=False):
-                held = ChunkWords(chunks, most_words - 1)
-                for size in sizes:
-                    at = held.possible(group, filters, size)
-                    at = at[held.counted[at]]
-                    if not len(at):
-                        continue
-                    phrases, number = held.distinct(at, size)
-                    total = np.zeros(len(phrases), np.int64)
-                    np.add.at(total, number, held.copies[at])
-                    yield pd.DataFrame({"group": group, "words": size, "phrase": phrases, "n": total})
-    found = dictionary.mapInPandas(count, "group string, words int, phrase string, n long")
-    return found.groupBy("group", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+def _totals(keys: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each distinct key, the number of the key at each place, and the exact sum of its copies."""
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=keys[order[:1]]) != 0
+    new[:1] = True
+    first, number = np.flatnonzero(new), np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[first], number, np.add.reduceat(copies[order], first) if len(keys) else copies[order]
+
+
+def possible_hashes(dictionary: DataFrame, size: int, filters: Sequence[HashFilter], most_words: int, min_count: int) -> DataFrame:
+    """Hashes that phrases of ``size`` words share at least ``min_count`` times, those of all frequent ones among them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_blocks(batches, "chunk", TEXT_BLOCK):
+            held = ChunkWords(rows, most_words - 1)
+            at = held.possible(filters, size)
+            hashes = held.phrase_hashes(size)[at]
+            first, _, n = _totals(hashes, held.copies[at])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(n)], ["hash", "n"])
+    found = dictionary.mapInArrow(count, "hash long, n long")
+    return found.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def frequent_phrases(dictionary: DataFrame, most_words: int = MOST_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
-    """All phrases of up to ``most_words`` words that occur at least ``min_count`` times in their group."""
-    words = materialize(count_phrases(dictionary, [1], (), most_words, min_count), "frequent-words")
-    filters = [PhraseFilter(words, 1)]
-    pairs = materialize(count_phrases(dictionary, [2], filters, most_words, min_count), "frequent-pairs")
-    if most_words == 2:
-        return words.union(pairs)
-    filters.append(PhraseFilter(pairs, 2))
-    longer = materialize(count_phrases(dictionary, range(3, most_words + 1), filters, most_words, min_count), "frequent-phrases")
-    return reduce(DataFrame.union, [words, pairs, longer])
+    """Phrases (group, words, phrase, n) of up to ``most_words`` words that occur ``min_count`` times or more in their group."""
+    filters: list[HashFilter] = []
+    for size in (1, 2):
+        filters.append(HashFilter(possible_hashes(dictionary, size, tuple(filters), most_words, min_count)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_blocks(batches, "chunk", TEXT_BLOCK):
+            held = ChunkWords(rows, most_words - 1)
+            words = held.text.replace("\n", " ").split(" ")
+            codes, distinct = pd.factorize(np.array(words[:-1], dtype=object))
+            places = held.group.astype(np.int64)
+            for size in range(1, most_words + 1):
+                at = held.possible(filters, size)
+                # Number the phrases from those that are one word shorter, so that no number grows too large.
+                keys = places[at] * len(distinct) + codes[at + size - 1]
+                first, number, n = _totals(keys, held.copies[at])
+                phrases = [" ".join(words[p:p + size]) for p in at[first].tolist()]
+                groups = held.groups.take(pa.array(held.group[at[first]]))
+                yield pa.RecordBatch.from_arrays([groups, pa.array([size] * len(phrases), pa.int32()), pa.array(phrases, pa.string()), pa.array(n)],
+                                                 ["group", "words", "phrase", "n"])
+                places[at] = number
+    found = dictionary.mapInArrow(count, "group string, words int, phrase string, n long")
+    return materialize(found.groupBy("group", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "frequent-phrases")
 
 
 def _exact(column: str):

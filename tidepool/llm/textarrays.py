@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BUFFER_BYTES = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -46,3 +48,12 @@ def word_hashes(data: np.ndarray, stem_bytes: int) -> tuple[np.ndarray, np.ndarr
     whole = np.add.reduceat(values, at)
     stem = np.add.reduceat(values * (place < stem_bytes), at)
     return starts, whole ^ (whole >> np.uint64(32)), stem ^ (stem >> np.uint64(29))
+
+
+def row_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows in which the text or binary column has about ``limit`` bytes, or one longer row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+        for start, end in zip(edges, [*edges[1:], len(sizes)]):
+            yield batch.slice(start, end - start)

@@ -31,6 +31,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidepool.llm.textarrays import row_blocks
 from tidepool.session import materialize, ship_code
 
 FIRST_FILE = "byte_bpe_50k.json"
@@ -100,15 +101,6 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, first: np.ndarray)
     return moves[moves > 0]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows in which the text or binary column has about ``limit`` bytes, or one longer row."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-        edges = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
-        for start, end in zip(edges, [*edges[1:], len(sizes)]):
-            yield batch.slice(start, end - start)
-
-
 def _lists(parts: list[np.ndarray], dtype: type) -> pa.ListArray:
     offsets = np.cumsum([0] + [len(part) for part in parts])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.empty(0, dtype), *parts])))
@@ -122,7 +114,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str, id_col: str
         sides = ByteLevelTokenizer(first_path), PieceTokenizer(second_path)
         lengths = [np.array([len(s) for s in side.spelling], np.int64) for side in sides]
         none = np.empty(0, np.int32)
-        for rows in _blocks(batches, "text", TEXT_BLOCK):
+        for rows in row_blocks(batches, "text", TEXT_BLOCK):
             texts = [text or "" for text in rows["text"].to_pylist()]
             ids = [[none] * len(texts), [none] * len(texts)]
             moves, spelled = [b""] * len(texts), []
@@ -176,7 +168,7 @@ def _numbers(ids: np.ndarray, last: np.ndarray, end: str) -> np.ndarray:
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """How many links join each pair of ids (pair, a_id, b_id, n), and whether no other pair of the b_id has more (best)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches, "moves", LINK_BLOCK):
+        for rows in row_blocks(batches, "moves", LINK_BLOCK):
             pair, n = np.unique(Links(rows).pairs, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
     counted = materialize(aligned.select("a_ids", "b_ids", "moves").mapInArrow(count, "pair long, n long")
@@ -206,7 +198,7 @@ def alignment_summary(aligned: DataFrame, pairs: DataFrame, common_pairs: int =
     known, count, best = np.append(known, np.iinfo(np.int64).max), np.append(count, 0), np.append(best, False).astype(bool)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches, "moves", LINK_BLOCK):
+        for rows in row_blocks(batches, "moves", LINK_BLOCK):
             links = Links(rows)
             n_links, n_a, n_b = (size(rows[column]).to_numpy().astype(np.int64) for size, column in (
                 (pc.binary_length, "moves"), (pc.list_value_length, "a_ids"), (pc.list_value_length, "b_ids")))
