@@ -27,13 +27,8 @@ def package_resources_job(spark, tables):
     return _snapshot(spark, "resources", portal.package_resources(read_table(spark, tables, "packages")))
 
 
-FLAT_PACKAGE_COLUMNS = ["id", "name", "title", "organization__name", "organization__title",
-                        "extras", "tags", "metadata_modified"]
-
-
 def flatten_packages_job(spark, tables):
-    flat = portal.flatten_records(read_table(spark, tables, "packages"), max_depth=0)
-    return flat.select(*FLAT_PACKAGE_COLUMNS)
+    return portal.flatten_records(read_table(spark, tables, "packages"), max_depth=0)
 
 
 def web_metrics_daily_job(spark, tables):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions.time import utc_date
-from tidepool.operators import telemetry as tel
+from tidepool.operators import fish, telemetry as tel
 from tidepool.session import new_run_dir
 from tidepool.sinks.keyed import append_new_keys, export_partitioned, merge_by_key
 from tidepool.sinks.versioned import path_exists
@@ -57,6 +57,14 @@ def detection_tag_decimal_job(spark: SparkSession, tables: str) -> DataFrame:
     return tel.with_tag_decimal(d)
 
 
+def fish_visits_job(spark: SparkSession, tables: str) -> DataFrame:
+    return fish.fish_visits(read_table(spark, tables, "detections"), read_table(spark, tables, "environment_readings"))
+
+
+def run_timing_job(spark: SparkSession, tables: str) -> DataFrame:
+    return fish.run_timing(read_table(spark, tables, "detections"))
+
+
 def sync_reader_voltage_job(spark: SparkSession, tables: str) -> DataFrame:
     target = new_run_dir(spark, "reader_voltage")
     merge_voltage(spark, target, read_table(spark, tables, "reader_voltage"))
