@@ -35,32 +35,71 @@ def _archive(folder: str) -> str:
     return path
 
 
+def _all(spark, folder):
+    return arc.read_archives(spark, f"{folder}/*.zip")
+
+
 def test_layers_join_and_geometry(spark):
     folder = tempfile.mkdtemp(prefix="arch-")
     _archive(folder)
     with open(os.path.join(folder, "bad.zip"), "wb") as fh:
         fh.write(b"not a zip")
-    layers = {(r.kind, r.layer): r for r in plan.archive_layer_table(spark, f"{folder}/*.zip").collect()}
+    layers = {(r.kind, r.layer): r for r in arc.archive_layers(_all(spark, folder)).collect()}
     assert layers[("core", "occurrence")].key_column == "id"
     assert layers[("extension", "mof")].key_column == "coreid"
     assert layers[(None, None)].error.startswith("BadZipFile")
-    joined = plan.joined_archives(spark, f"{folder}/ds.zip").collect()
-    assert sorted((r.id, r.measurementType) for r in joined) == [("o1", "length"), ("o1", "weight"), ("o2", "length")]
-    assert len({r.fid for r in joined}) == 3
-    geo = {r.id: r.geometry for r in plan.archive_geometry(spark, f"{folder}/ds.zip").collect()}
+    joined = plan.joined_archives(_all(spark, folder)).collect()
+    assert sorted((r.id, r.measurementType, r.fid) for r in joined) == [
+        ("o1", "length", "o1"), ("o1", "weight", "o1"), ("o2", "length", "o2")]
+    geo = {r.id: r.geometry for r in plan.archive_geometry(_all(spark, folder)).collect()}
     assert struct.unpack("<BIdd", geo["o1"]) == (1, 1, 10.5, 60.25)
     assert hex_wkb_bbox_value(bytes(geo["o2"]).hex()) == [1.0, 2.0, 3.0, 5.0]
 
 
-def test_conversion_survives_a_bad_archive(spark):
-    folder = tempfile.mkdtemp(prefix="arch-")
-    _archive(folder)
-    with open(os.path.join(folder, "bad.zip"), "wb") as fh:
-        fh.write(b"not a zip")
-    status = {r.name: r for r in plan.convert_archives(spark, f"{folder}/*.zip",
-                                                         tempfile.mkdtemp(prefix="geo-")).collect()}
-    assert status["bad"].status == "failed"
-    assert status["ds"].status == "converted" and status["ds"].n_rows == 3
+def _zipped(core, extension=None, separator="\\t", quote="", cut=None):
+    meta = META.replace('"\\t"', f'"{separator}"').replace('fieldsEnclosedBy=""', f'fieldsEnclosedBy="{quote}"')
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("meta.xml", meta)
+        archive.writestr("occurrence.txt", core)
+        if extension is not None:
+            archive.writestr("mof.txt", extension)
+    return buffer.getvalue()[:cut]
+
+
+def test_each_archive_is_converted_or_reported(spark):
+    # Made-up archives of three layouts, some broken.
+    header, mof = "id\ttaxonID\tdecimalLongitude\tdecimalLatitude", "coreid\tvalue\no1\t3\no1\t4\n"
+    quoted = 'id,locality,decimalLongitude,decimalLatitude\no1,"North, ""old"" pier\nsecond line",1,2\n'
+    rows = {
+        "plain": _zipped(f"{header}\no1\t7\t1\t2\no2\t8\t\t\n", mof),
+        "same": _zipped(f"{header}\no1\t9\t3\t4\n", mof),
+        "quoted": _zipped(quoted, "coreid,ID\no1,x\n", ",", "&quot;"),
+        "unmatched": _zipped(f"{header}\no5\t7\t1\t2\n", mof),
+        "place": _zipped(f"{header}\no1\t7\t1\t2\no2\t8\teast\t2\n", mof),
+        "footprint": _zipped("id\tfootprintWKT\no1\tPOLYGON ((1 x))\n", mof),
+        "missing": _zipped(f"{header}\no1\t7\t1\t2\n"), "short": _zipped(f"{header}\no1\t7\t1\t2\n", mof, cut=200), "empty": b"",
+    }
+    archives = spark.createDataFrame([(k, bytearray(v)) for k, v in rows.items()], "archive string, content binary")
+    status = {r.archive: r for r in plan.convert_archives(archives, tempfile.mkdtemp(prefix="geo-") + "/tables").collect()}
+    assert {k: r.n_rows for k, r in status.items()} == {
+        "plain": 2, "same": 2, "quoted": 1, "unmatched": 0, "place": None, "footprint": None, "missing": None, "short": None, "empty": None}
+    assert all((r.status == "failed") == (r.error is not None) for r in status.values())
+    table = spark.read.parquet(status["quoted"].table_path).first()
+    assert table.locality == 'North, "old" pier\nsecond line' and table.fid == "o1" and table.mof__ID == "x"
+    assert struct.unpack("<BIdd", table.geometry) == (1, 1, 1.0, 2.0)
+
+
+def test_delimited_members_keep_any_text(spark):
+    # Made-up names with line breaks, quotes and separators; an empty text is not a null.
+    texts = ["plain", "", None, "two\nlines", 'a "quoted" word', "tab\there", "\r\n", " "]
+    lines = ["n\ttext"] + [str(i) + "\t" + ("" if t is None else '"' + t.replace('"', '""') + '"') for i, t in enumerate(texts)]
+    path = os.path.join(tempfile.mkdtemp(prefix="zip-"), "a.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("names.tsv", "\n".join(lines) + "\n")
+    got = arc.scan_zipped_delimited(spark, path, "names.tsv", schema="n int, text string").orderBy("n").collect()
+    assert [(r.n, r.text) for r in got] == list(enumerate(texts))
+    assert arc.scan_zipped_delimited(spark, path, "names.tsv").columns == ["n", "text"]
 
 
 def test_wkt_reader():

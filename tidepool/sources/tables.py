@@ -45,6 +45,7 @@ SCHEMAS: dict[str, str] = {
     "taxa": "taxon_id bigint, parent_id bigint, canonical_name string, scientific_name string, "
             "taxon_rank string, status string, kingdom string",
     "vernacular_names": "taxon_id bigint, language string, vernacular_name string, source string",
+    "dataset_archives": "name string, content binary",
     "part": "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, "
             "p_retailprice double",
 }
