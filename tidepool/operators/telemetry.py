@@ -62,6 +62,17 @@ def merged_reader_voltage(readings: DataFrame) -> DataFrame:
     return latest_by_key(readings, VOLTAGE_KEY, VOLTAGE_COLUMNS, VOLTAGE_ORDER)
 
 
+def missing_days(readings: DataFrame) -> DataFrame:
+    """Gaps (site, from_day, to_day) of UTC days without any reading between a site's first and last day.
+
+    ``to_day`` is the day after the last missing one.
+    """
+    days = readings.select("site", utc_date(F.col("read_at")).alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("site").orderBy("day"))
+    return (days.withColumn("to_day", following).where(F.datediff("to_day", "day") > 1)
+            .select("site", F.date_add("day", 1).alias("from_day"), "to_day"))
+
+
 def _quantile_buckets(values: DataFrame, col: str, n: int) -> list:
     """Approximate quantile cut points of a column (at most ``n - 1`` values)."""
     if n <= 1:

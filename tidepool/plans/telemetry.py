@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions.time import utc_date
 from tidepool.operators import fish, telemetry as tel
-from tidepool.session import new_run_dir
+from tidepool.session import materialize, new_run_dir
 from tidepool.sinks.keyed import append_new_keys, export_partitioned, merge_by_key
 from tidepool.sinks.versioned import path_exists
+from tidepool.sources.remote import fetch_by_slice
 from tidepool.sources.tables import SCHEMAS, read_table, table_path
 
 DETECTIONS_STORED = ("tag string, detected_at timestamp, site string, reader string, antenna int, "
@@ -32,6 +33,29 @@ def merge_voltage(spark: SparkSession, target: str, fetched: DataFrame) -> None:
                  tel.VOLTAGE_ORDER)
 
 
+def backfill_voltage(spark: SparkSession, target: str, transport: str, page_size: int = 1000) -> DataFrame:
+    """Fetch the days missing from the stored voltage table and merge them into it.
+
+    Each gap is one request series for its site and date range.  Returns one
+    row per gap: site, from_day, to_day, n_loaded (new stored rows, null if the
+    service refused) and error.  Gaps that could be filled are gone when the
+    job runs again.
+    """
+    stored = spark.read.schema(VOLTAGE_STORED).parquet(target)
+    texts = [F.col(c).cast("string") for c in ("from_day", "to_day")]
+    gaps = materialize(tel.missing_days(stored).select("*", F.concat_ws("/", "site", *texts).alias("slice")), "voltage-gaps")
+    params = F.to_json(F.struct("site", texts[0].alias("from"), texts[1].alias("to")))
+    records, failures = fetch_by_slice(gaps.select("slice", params.alias("params")), transport, "reader_voltage", "offset",
+                                       page_size, selector="data", total="total")
+    fetched = (records.select("slice", F.from_json("record", SCHEMAS["reader_voltage"]).alias("r")).select("slice", "r.*")
+               .join(gaps.drop("site"), "slice").where(utc_date(F.col("read_at")) >= F.col("from_day"))
+               .where(utc_date(F.col("read_at")) < F.col("to_day")))
+    merge_voltage(spark, target, fetched.select(*tel.VOLTAGE_COLUMNS))
+    loaded = fetched.groupBy("slice").agg(F.count_distinct("site", "read_at").alias("n"))
+    return gaps.join(loaded, "slice", "left").join(failures, "slice", "left").select(
+        "site", "from_day", "to_day", F.when(F.col("error").isNull(), F.coalesce("n", F.lit(0))).alias("n_loaded"), "error")
+
+
 def load_environment(spark: SparkSession, target: str, fetched: DataFrame,
                      per_site: bool = False) -> None:
     """Append the readings newer than the stored ones.
