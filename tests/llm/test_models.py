@@ -1,8 +1,10 @@
 """Held-out accuracy of the classifiers, and main text, surrogates and search on small inputs."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 
 from tidepool.llm.html_extraction import main_text, minimum_cut
 from tidepool.llm.language_id import LanguageModel, codewords
@@ -117,3 +119,36 @@ def test_search_matches_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         assert sorted(got.pop(q)) == [(k + 1, i, scores[i]) for k, i in enumerate(order)]
     assert not got
+
+
+STORY = "".join(f"<p>The harbour master counted {n} boats before the storm reached the outer islands that night.</p>" for n in range(3, 9))
+ADVERT = '<div class="ad">Buy our boats now, only this week, at half the usual price.</div>'
+
+
+@pytest.mark.parametrize("page", [
+    # Made-up pages whose wrappers have names that also stand for boilerplate.
+    f'<div class="layout has-sidebar"><article>{STORY}</article></div>', f'<div class="elementor-widget-text-editor">{STORY}</div>',
+    f'<div id="page-with-menu"><div>{STORY}</div></div>', f"<form><div>{STORY}</div></form>",
+    f'<article><p>An introduction to the work of the harbour office, in two parts.</p><section class="related-work">{STORY}</section></article>'])
+def test_wrappers_keep_their_article(page):
+    comment = '<div class="comment-list"><p>Great article, thank you for writing about our harbour again.</p></div>'
+    text = main_text(f"<body><nav><a href=x>Home</a></nav>{page}{ADVERT}{comment}<footer>All rights reserved.</footer></body>")
+    assert text.count("harbour master") == 6
+    assert not any(word in text for word in ("Buy", "Great", "Home", "rights"))
+
+
+def test_pages_of_unfinished_tags_are_read_quickly():
+    start = time.perf_counter()
+    assert "harbour" in main_text(f"<article>{STORY}</article>" + "<div class=a " * 20000)
+    assert time.perf_counter() - start < 5
+
+
+def test_repeated_queries_and_large_components(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), *[(i, [float(i), 1.0]) for i in range(1, 9)], (9, [5000.0, -3.0]), (10, [-90000.0, 0.5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors(vectors, vectors.where("vec_id IN (0, 10)")).collect()
+    want = []
+    for own, query in (rows[0], rows[1], rows[-1]):
+        scores = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(query, v)), i) for i, v in rows if i != own)
+        want += [(own, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, got)) == sorted(want)

@@ -7,9 +7,10 @@ follow each other or share a parent element are joined by edges whose capacity
 is the price of labelling them differently.  The minimum cut then labels the
 whole page at once, so a short heading goes with the article around it.
 
-Null and empty pages, and pages without content, give an empty text.  Broken
-markup is read as far as it goes: unclosed elements end with their parent, and
-a tag cut off at the end of the page is dropped.
+Null and empty pages, and pages without content, give an empty text.  Pages of
+any length are read whole, and an empty table gives no rows.  Broken markup is
+read as far as it goes: unclosed elements end with their parent, and a tag cut
+off by the next one or by the end of the page is dropped.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from tidepool.session import ship_code
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|iframe|svg|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*(?:>|\Z)"
-    r"|<[a-z][^<>]*\Z", re.IGNORECASE | re.DOTALL)
+    r"|<[a-z][^<>]*(?=<|\Z)", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -48,10 +49,14 @@ _BOILERPLATE_NAMES = {
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "reply", "replies", "respond",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Of these, names that sections of an article also have as part of a longer name.
+_DOUBTFUL_NAMES = {"alert", "banner", "menu", "notice", "promotion", "recommended", "related", "social", "widget"}
+# Boilerplate elements that some sites put around the whole page.
+_WRAPPING_TAGS = {"form", "fieldset"}
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text"}
 
 # Weights of the block classifier; positive sums speak for content.
-WEIGHTS = {"boilerplate_element": -8.0, "page_header": -6.0, "article": 3.0, "content_name": 1.0, "heading": 0.5,
+WEIGHTS = {"boilerplate_element": -8.0, "doubtful_name": -1.5, "page_header": -6.0, "article": 3.0, "content_name": 1.0, "heading": 0.5,
            "links": -4.0, "length": 0.9, "sentence": 0.8, "bias": -0.9}
 NEXT_BLOCK = 0.6
 SAME_PARENT = 0.8
@@ -59,20 +64,49 @@ SAME_PARENT = 0.8
 
 class _Element:
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent = tag, parent
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.size, self.holds_article, self.holds_main = 0, False, False  # with all elements inside
+
+    def judge(self, page_size: int) -> None:
+        """Decide what the element says about the text inside, once its parent has been judged."""
+        parent, tag = self.parent, self.tag
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.boilerplate = parent is not None and parent.boilerplate
+        self.doubtful = parent is not None and parent.doubtful
         self.header = (tag == "header" and not self.article) or (parent is not None and parent.header)
         self.named = parent is not None and parent.named
-        if tag in _BOILERPLATE_TAGS:
+        # An element around the article or most of the text says something about the layout, not about that text.
+        wraps = self.holds_article or self.holds_main or 2 * self.size > page_size
+        if tag in _BOILERPLATE_TAGS and not (wraps if tag in _WRAPPING_TAGS else self.holds_main):
+            self.boilerplate = True
+        if not self.attributes or tag in ("html", "body"):
+            return
+        values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(self.attributes)}
+        names = set(f"{values.get('class', '')} {values.get('id', '')}".split())
+        words = {word for name in names for word in _WORD.findall(name)}
+        hidden = "display:none" in values.get("style", "").replace(" ", "") or values.get("aria-hidden") == "true"
+        if hidden or (values.get("role") in _BOILERPLATE_ROLES and not self.holds_main):
             self.boilerplate = True
-        if attributes and tag not in ("html", "body"):
-            values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-            names = set(_WORD.findall(values.get("class", "") + " " + values.get("id", "")))
-            hidden = "display:none" in values.get("style", "").replace(" ", "") or values.get("aria-hidden") == "true"
-            if hidden or values.get("role") in _BOILERPLATE_ROLES or (tag not in ("article", "main") and names & _BOILERPLATE_NAMES):
-                self.boilerplate = True
-            self.named = self.named or bool(names & _CONTENT_NAMES)
+        if tag not in ("article", "main"):
+            if names & _BOILERPLATE_NAMES:
+                self.boilerplate = self.boilerplate or not self.holds_main
+            elif words & _BOILERPLATE_NAMES and not wraps:
+                # Part of a longer name, which may also name a section of the article.
+                if self.article and not words & _BOILERPLATE_NAMES - _DOUBTFUL_NAMES:
+                    self.doubtful = True
+                else:
+                    self.boilerplate = True
+        self.named = self.named or bool(words & _CONTENT_NAMES)
+
+
+def _judge(elements: list[_Element]) -> None:
+    for element in reversed(elements):
+        if (parent := element.parent) is not None:
+            parent.size += element.size
+            parent.holds_article |= element.holds_article or element.tag == "article"
+            parent.holds_main |= element.holds_main or element.tag == "main"
+    for element in elements:
+        element.judge(elements[0].size)
 
 
 class Block:
@@ -84,7 +118,8 @@ class Block:
     def evidence(self) -> float:
         """Log-odds that the block is content."""
         e, n = self.element, len(self.text)
-        return (WEIGHTS["bias"] + WEIGHTS["boilerplate_element"] * e.boilerplate + WEIGHTS["page_header"] * e.header
+        return (WEIGHTS["bias"] + WEIGHTS["boilerplate_element"] * e.boilerplate + WEIGHTS["doubtful_name"] * e.doubtful
+                + WEIGHTS["page_header"] * e.header
                 + WEIGHTS["article"] * e.article + WEIGHTS["content_name"] * e.named
                 + WEIGHTS["heading"] * (e.tag in ("h1", "h2", "h3", "h4")) + WEIGHTS["links"] * self.linked / n
                 + WEIGHTS["length"] * math.log1p(n / 20) + WEIGHTS["sentence"] * (self.text[-1] in ".!?:\"'»”"))
@@ -94,12 +129,14 @@ def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order."""
     blocks: list[Block] = []
     element, parts, linked, in_link = _Element("html", "", None), [], 0, 0
+    elements = [element]
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             blocks.append(Block(text, min(linked, len(text)), element))
+            element.size += len(text)
         parts.clear()
         linked = 0
 
@@ -131,9 +168,11 @@ def read_blocks(page: str) -> list[Block]:
                 element = element.parent
             if not m[4].rstrip().endswith("/"):
                 element = _Element(tag, m[4], element)
+                elements.append(element)
     if at < len(page):
         parts.append(page[at:])
     end_block()
+    _judge(elements)
     return blocks
 
 

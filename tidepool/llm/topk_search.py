@@ -6,8 +6,9 @@ component bitmaps are added, weighted by the query's components, into bitmaps
 of the scores; the best rows are then selected from the most significant slice
 downwards, and rows that tie at the boundary are resolved exactly by their id.
 
-Vectors that are null, or hold a null, non-finite or very large component
-(beyond 2**20 after scaling), take no part.  Shorter vectors count as padded
+Vectors that are null, or hold a null or non-finite component, take no part, nor
+do those with a component beyond 2**27 after scaling, whose scores might not fit
+a 64-bit number.  A query that occurs twice gets its neighbours twice.  Shorter vectors count as padded
 with zeros, and repeated rows are scored as separate candidates.
 """
 
@@ -26,7 +27,7 @@ TOP = 5
 QUERY_STEP = 50
 BLOCK_ROWS = 1 << 15
 QUERY_BLOCK_ROWS = 1 << 9
-LARGEST_COMPONENT = 1 << 20
+LARGEST_COMPONENT = 1 << 27
 
 
 def add_slices(weighted: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -131,11 +132,11 @@ def _search(k: int):
                 queries = np.frombuffer(row.query_vectors, np.int32).reshape(-1, row.query_width).astype(np.int64)
                 shared = min(row.width, row.query_width)
                 found = []
-                for own, query in zip(np.frombuffer(row.query_ids, np.int64), queries):
+                for own, copy, query in zip(np.frombuffer(row.query_ids, np.int64), np.frombuffer(row.query_copies, np.int64), queries):
                     padded = np.zeros(row.width, dtype=np.int64)
                     padded[:shared] = query[:shared]
                     ids, scores = index.top(padded, int(own), k)
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
+                    found.append(pd.DataFrame({"copy": copy, "query_id": own, "vec_id": ids, "score": scores}))
                 yield pd.concat(found)
     return search
 
@@ -145,10 +146,11 @@ def _packed(df: DataFrame, block_rows: int) -> DataFrame:
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         vectors = _matrix(rows["vector"].tolist()).astype(np.int32)
         return pd.DataFrame({"block": [rows["block"].iloc[0]], "width": [vectors.shape[1]],
-                             "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
+                             "ids": [rows["id"].to_numpy(np.int64).tobytes()], "copies": [rows["copy"].to_numpy(np.int64).tobytes()],
+                             "vectors": [vectors.tobytes()]})
     blocks = 1 + df.count() // block_rows
     return (df.withColumn("block", F.pmod(F.xxhash64("id", "copy"), F.lit(blocks)))
-            .groupBy("block").applyInPandas(pack, "block long, width int, ids binary, vectors binary"))
+            .groupBy("block").applyInPandas(pack, "block long, width int, ids binary, copies binary, vectors binary"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -166,15 +168,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
         whole = F.transform(x, lambda c: F.floor(c.cast("double") * scale).cast("int"))
         return df.where(fits).select(F.col(id_col).alias("id"), whole.alias("vector"), F.monotonically_increasing_id().alias("copy"))
 
-    index = materialize(_packed(scaled(vectors), BLOCK_ROWS), "vector-blocks")
+    index = materialize(_packed(scaled(vectors), BLOCK_ROWS).drop("copies"), "vector-blocks")
     asked = materialize(_packed(scaled(queries), QUERY_BLOCK_ROWS), "query-blocks").select(
         F.col("block").alias("query_block"), F.col("width").alias("query_width"),
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+        F.col("ids").alias("query_ids"), F.col("copies").alias("query_copies"), F.col("vectors").alias("query_vectors"))
     blocks = 1 + (asked.agg(F.max("query_block")).first()[0] or 0)
     pairs = (index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
              .join(asked, "query_block").repartition("block", "query_block"))
-    found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInPandas(_search(k), "copy long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("copy").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
