@@ -286,6 +286,25 @@ def vector_collections(resources: DataFrame, datasets: DataFrame, lang: str = "e
                     "uri")
 
 
+def searched_collections(resources: DataFrame, datasets: DataFrame, text: str, lang: str = "en") -> DataFrame:
+    """Collections of the resources that a search finds, of those with extent and metadata in described datasets.
+
+    A raster is one collection; a tabular resource has one for each distinct
+    name in its metadata's fields, its child tables.
+    """
+    described = datasets_with_metadata(datasets)
+    sections = dataset_sections(described, lang).select("d_id", "d_title", "d_abstract", "keywords")
+    found = search_resources(resources, datasets, text).select(F.col("resource_id").alias("id"))
+    picked = resources.where("extent IS NOT NULL AND metadata IS NOT NULL").join(found, "id", "left_semi")
+    names = F.from_json("metadata", "fields array<struct<name: string>>")["fields"]["name"]
+    layers = F.when(F.col("kind") == "raster", F.array(F.lit(None).cast("string"))).otherwise(
+        F.array_distinct(F.filter(names, lambda name: name.isNotNull())))
+    return (picked.join(sections, F.col("dataset_id") == F.col("d_id")).withColumn("layer", F.explode(layers))
+            .select(F.concat_ws("__", "id", "layer").alias("collection_id"), F.col("id").alias("resource_id"), "layer",
+                    _combined_title(F.col("d_title"), F.col("title")).alias("title"), "keywords",
+                    F.coalesce("d_abstract", "description").alias("description"), bbox(F.col("extent")).alias("bbox")))
+
+
 # --------------------------------------------------------------------------
 # Raster payload trimming
 # --------------------------------------------------------------------------

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.operators import catalog as cat
 from tidepool.operators import records as rec
 from tidepool.operators.sync_plans import plan_json_sync, plan_upsert
-from tidepool.session import new_run_dir
+from tidepool.session import materialize, new_run_dir
+from tidepool.sinks.remote import FolderTransport, apply_plan, stored_records
 from tidepool.sources.tables import read_table
 
 
@@ -135,3 +136,22 @@ def dataset_metadata_structure_job(spark, tables):
     return (_datasets(spark, tables).where(meta.isNotNull())
             .agg(F.schema_of_variant_agg(meta).alias("structure"),
                  F.count(F.lit(1)).alias("n_documents")))
+
+
+def publish_collections(collections: DataFrame, root: str) -> DataFrame:
+    """Store collections in the feature service below ``root``, leaving equal ones alone.
+
+    Returns the collections with ``action`` (create, replace or skip) and the
+    ``status`` of sending it; a collection that can't be written doesn't stop
+    the others, and each written one is waited for until it can be read.
+    Collections of the service that are not given stay as they are.
+    """
+    spark = collections.sparkSession
+    edges = F.struct(*[F.col("bbox")[i].alias(name) for i, name in enumerate(("west", "south", "east", "north"))])
+    body = F.to_json(F.struct(F.col("collection_id").alias("id"), "resource_id", "layer", "title", "keywords", "description",
+                              edges.alias("bbox")), {"ignoreNullFields": "false"})
+    desired = materialize(collections.withColumn("body", body), "collections")
+    bodies = desired.select(F.col("collection_id").alias("id"), "body")
+    plan = plan_json_sync(bodies, stored_records(spark, root, "collections")).join(bodies, "id")
+    sent = apply_plan(plan.select(F.lit("collections").alias("kind"), "id", "action", "body"), FolderTransport(root), wait=True)
+    return desired.drop("body").join(sent.select(F.col("id").alias("collection_id"), "action", "status"), "collection_id")
