@@ -31,7 +31,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.llm.textarrays import row_blocks
+from tidepool.llm.textarrays import row_blocks, small_arrow_batches
 from tidepool.session import materialize, ship_code
 
 FIRST_FILE = "byte_bpe_50k.json"
@@ -171,8 +171,9 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
         for rows in row_blocks(batches, "moves", LINK_BLOCK):
             pair, n = np.unique(Links(rows).pairs, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-    counted = materialize(aligned.select("a_ids", "b_ids", "moves").mapInArrow(count, "pair long, n long")
-                          .groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
+    counted = aligned.select("a_ids", "b_ids", "moves").mapInArrow(count, "pair long, n long")
+    with small_arrow_batches(aligned.sparkSession):
+        counted = materialize(counted.groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
     ids = counted.select("pair", F.shiftright("pair", 32).cast("int").alias("a_id"),
                          F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "n")
     most = ids.groupBy("b_id").agg(F.max("n").alias("most"))  # at most one row for each id of the vocabulary
@@ -215,9 +216,11 @@ def alignment_summary(aligned: DataFrame, pairs: DataFrame, common_pairs: int =
             yield pa.RecordBatch.from_arrays([rows["row"], rows["id"], *map(pa.array, counts), pa.array(digests, pa.string()), _lists(rare, np.int64)],
                                              ["row", "id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"])
     id_type = aligned.schema["id"].dataType.simpleString()
-    summary = materialize(aligned.mapInArrow(summarise, (
+    summary = aligned.mapInArrow(summarise, (
         f"row long, id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-        "groups_sha256 string, rare array<long>")), "alignment")
+        "groups_sha256 string, rare array<long>"))
+    with small_arrow_batches(aligned.sparkSession):
+        summary = materialize(summary, "alignment")
     rare = summary.select("row", F.explode("rare").alias("pair")).join(pairs.where(~is_common), "pair").groupBy("row").agg(
         F.sum(F.col("best").cast("long")).alias("rare_best"), F.sum("n").alias("rare_sum"))
     joined = summary.join(rare, "row", "left")
@@ -230,6 +233,7 @@ def aligned_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers, below TOKENIZER_DIR, line up in every document."""
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    aligned = materialize(align_tokens(docs, os.path.join(folder, FIRST_FILE), os.path.join(folder, SECOND_FILE)), "aligned-tokens")
+    with small_arrow_batches(spark):
+        aligned = materialize(align_tokens(docs, os.path.join(folder, FIRST_FILE), os.path.join(folder, SECOND_FILE)), "aligned-tokens")
     pairs = materialize(count_pairs(aligned), "token-pairs")
     return alignment_summary(aligned, pairs).withColumnRenamed("id", "doc_id")
