@@ -29,7 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.llm.textarrays import row_blocks
+from tidepool.llm.textarrays import joined_batches, row_blocks
 from tidepool.session import materialize, ship_code
 
 MIN_COUNT = 30
@@ -40,6 +40,7 @@ COVERED_PERCENT = 80
 CHUNK_WORDS = 16  # one window in so many is a trigger
 FILTER_BITS = 1 << 26
 TEXT_BLOCK = 1 << 22
+CHUNK_BLOCK = 1 << 23  # the larger, the more equal phrases are counted together
 SALTS = 64
 
 # ASCII letters in lower case, marks and line breaks that end a piece as line breaks, tabs as blanks.
@@ -159,7 +160,7 @@ def _totals(keys: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def possible_hashes(dictionary: DataFrame, size: int, filters: Sequence[HashFilter], most_words: int, min_count: int) -> DataFrame:
     """Hashes that phrases of ``size`` words share at least ``min_count`` times, those of all frequent ones among them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_blocks(batches, "chunk", TEXT_BLOCK):
+        for rows in joined_batches(batches, "chunk", CHUNK_BLOCK):
             held = ChunkWords(rows, most_words - 1)
             at = held.possible(filters, size)
             hashes = held.phrase_hashes(size)[at]
@@ -176,7 +177,7 @@ def frequent_phrases(dictionary: DataFrame, most_words: int = MOST_WORDS, min_co
         filters.append(HashFilter(possible_hashes(dictionary, size, tuple(filters), most_words, min_count)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_blocks(batches, "chunk", TEXT_BLOCK):
+        for rows in joined_batches(batches, "chunk", CHUNK_BLOCK):
             held = ChunkWords(rows, most_words - 1)
             words = held.text.replace("\n", " ").split(" ")
             codes, distinct = pd.factorize(np.array(words[:-1], dtype=object))
