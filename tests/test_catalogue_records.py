@@ -71,15 +71,21 @@ def test_rendered_xml_and_violations(spark, records):
     with_contact = rec.override_contact(records, defaults=DEFAULTS)
     rendered = rec.render_iso_records(with_contact, owner_role=True)
     root = ET.fromstring(next(r["xml"] for r in rendered.collect() if r["resource_id"] == "r1"))
-    assert root.tag == "MD_Metadata"
-    found = {path: root.findtext(path) for path in ("metadata/identifier", "metadata/datestamp", "title", "abstract", "distribution/url",
-                                                    "contact/role", "contact/email")}
-    assert found == {"metadata/identifier": "r1", "metadata/datestamp": "2024-05-06T07:08:09Z", "title": "Fish - Traps",
-                     "abstract": "Counts & lengths", "distribution/url": "https://files.example/r1.csv",
-                     "contact/role": "owner", "contact/email": "lab@lab.example"}
+    names = {"gmd": "http://www.isotc211.org/2005/gmd", "gco": "http://www.isotc211.org/2005/gco"}
+    assert root.tag == f"{{{names['gmd']}}}MD_Metadata"
+    party, data = "gmd:contact/gmd:CI_ResponsibleParty", "gmd:identificationInfo/gmd:MD_DataIdentification"
+    found = {path: root.findtext(path, namespaces=names) for path in (
+        "gmd:fileIdentifier/gco:CharacterString", "gmd:dateStamp/gco:DateTime", f"{data}/gmd:citation/gmd:CI_Citation/gmd:title/gco:CharacterString",
+        f"{data}/gmd:abstract/gco:CharacterString", ".//gmd:onLine//gmd:URL", f"{party}/gmd:role/gmd:CI_RoleCode",
+        f"{party}//gmd:electronicMailAddress/gco:CharacterString")}
+    assert list(found.values()) == ["r1", "2024-05-06T07:08:09Z", "Fish - Traps", "Counts & lengths", "https://files.example/r1.csv", "owner",
+                                    "lab@lab.example"]
+    schemes = {group.findtext(".//gmd:title/gco:CharacterString", None, names): [k.text for k in group.findall("gmd:keyword/gco:CharacterString", names)]
+               for group in root.iterfind(f"{data}/gmd:descriptiveKeywords/gmd:MD_Keywords", names)}
+    assert schemes == {None: ["salmon"], "GEMET": ["river"]}
     assert rec.validate_iso_records(rendered).count() == 0
     broken = rendered.where("resource_id = 'r1'").withColumn("xml", F.explode(F.array(
-        F.regexp_replace("xml", "<title>.*</title>", ""), F.regexp_replace("xml", "lab@lab.example", ""), F.lit("<MD_Metadata><title>"))))
+        F.regexp_replace("xml", "Fish - Traps", ""), F.regexp_replace("xml", "lab@lab.example", ""), F.lit("<MD_Metadata><title>"))))
     assert sorted(r["violation"] for r in rec.validate_iso_records(broken).collect()) == [
         "malformed document", "missing point of contact email", "missing title"]
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators import catalog as cat
 from tidepool.operators import records as rec
-from tidepool.operators.sync_plans import plan_json_sync, plan_upsert
+from tidepool.operators.sync_plans import plan_json_sync, plan_upsert, plan_xml_sync
 from tidepool.session import materialize, new_run_dir
 from tidepool.sinks.remote import FolderTransport, apply_plan, stored_records
 from tidepool.sources.tables import read_table
@@ -155,3 +157,43 @@ def publish_collections(collections: DataFrame, root: str) -> DataFrame:
     plan = plan_json_sync(bodies, stored_records(spark, root, "collections")).join(bodies, "id")
     sent = apply_plan(plan.select(F.lit("collections").alias("kind"), "id", "action", "body"), FolderTransport(root), wait=True)
     return desired.drop("body").join(sent.select(F.col("id").alias("collection_id"), "action", "status"), "collection_id")
+
+
+def resource_records(resources: DataFrame, datasets: DataFrame, contacts: DataFrame, defaults: Mapping[str, str],
+                     folder: str = "/data/project") -> DataFrame:
+    """The metadata records of resources whose dataset is described and has contacts.
+
+    ``contacts`` holds the map of contacts of each dataset_id (see
+    :func:`tidepool.operators.records.contact_maps`); organisation, URL and
+    email of the point of contact become those of ``defaults``.  A record whose
+    dataset has no project gets no ``output_path``.
+    """
+    described = cat.datasets_with_metadata(datasets)
+    records = rec.catalog_records(resources, described, abstract=F.concat("d_abstract", F.lit("\n"), "description")).drop("contact")
+    projects = described.select(F.col("id").alias("dataset_id"), "project_id").distinct()
+    path = F.concat(F.lit(f"{folder}/"), "project_id", F.lit("/datasets/"), "dataset_id", F.lit("/"), "resource_id", F.lit(".xml"))
+    found = records.join(projects, "dataset_id").join(contacts.where(F.size("contact") > 0), "dataset_id")
+    return rec.override_contact(found.withColumn("output_path", path).drop("project_id"), defaults=defaults)
+
+
+def publish_metadata(records: DataFrame, catalogue: str, files: str) -> DataFrame:
+    """Publish metadata records to the catalogue below ``catalogue`` and write their XML below ``files``.
+
+    Records are compared with those that the catalogue holds, and only new and
+    changed ones are sent and waited for.  Returns the records with ``xml``,
+    ``action`` (create, update or skip), ``status`` of sending it and
+    ``file_status`` (null for a record without path).  A record that can't be
+    sent or written has the reason there, and doesn't stop the others.  Of
+    records with one id, the one with the lowest text is published.
+    """
+    spark = records.sparkSession
+    rendered = materialize(records.withColumn("xml", rec.iso_xml(records)), "metadata-records")
+    desired = rendered.groupBy(F.col("resource_id").alias("id")).agg(F.min("xml").alias("xml"))
+    held = stored_records(spark, catalogue, "metadata").select("id", F.get_json_object("body", "$.xml").alias("xml"))
+    plan = plan_xml_sync(desired, held).join(desired, "id").select(
+        F.lit("metadata").alias("kind"), "id", "action", F.to_json(F.struct("id", "xml")).alias("body"))
+    sent = apply_plan(plan, FolderTransport(catalogue), wait=True).select(F.col("id").alias("resource_id"), "action", "status")
+    to_write = rendered.where("output_path IS NOT NULL").groupBy("output_path").agg(F.min("xml").alias("xml"))
+    written = materialize(rec.write_objects(to_write, files), "metadata-files").select(
+        F.col("path").alias("output_path"), F.col("status").alias("file_status"))
+    return rendered.join(sent, "resource_id").join(written, "output_path", "left")
