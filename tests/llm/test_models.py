@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tidepool.llm.html_extraction import main_text, minimum_cut
-from tidepool.llm.language_id import LanguageModel, codewords
+from tidepool.llm.language_id import LanguageModel, codewords, fit_languages
 from tidepool.llm.pii_surrogates import replace_personal_data
 from tidepool.llm.topk_search import nearest_vectors
 from tidepool.llm.toxicity import ToxicityModel
@@ -48,6 +48,7 @@ def test_toxicity_held_out_accuracy():
     assert ((model.score(texts[450:]) >= 0.5) == np.array(labels[450:])).mean() >= 0.95
     assert (model.score([None, "", "..."]) < 0.5).all()
     assert ToxicityModel([], []).score(["x"]).tolist() == [0.0]
+    assert ToxicityModel(["a", "b"], [1, 1]).score(["x", None]).tolist() == [1.0, 1.0]
 
 
 def test_minimum_cut_is_minimal():
@@ -152,3 +153,11 @@ def test_repeated_queries_and_large_components(spark):
         scores = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(query, v)), i) for i, v in rows if i != own)
         want += [(own, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    # Made-up texts whose languages differ only after a long common part.
+    common = "0 " * 15_000
+    rows = [(common + word * 2_000, lang) for word, lang in (("hund katze ", "de"), ("chien chat ", "fr")) for _ in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.predict(["katze hund katze", "chat chien chat"])["lang_pred"].tolist() == ["de", "fr"]

@@ -52,3 +52,11 @@ def test_components_match_brute_force(spark):
     assert len(got) == len(rows)
     assert all(r["fingerprint"] == f"{codes[r['doc_id']]:016x}" and r["component_id"] == root(r["doc_id"]) for r in got)
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_without_id_leave_others_alone(spark):
+    rows = [(7, "one two three"), (None, "one two three"), (9, "a quite different text"), (None, "and one more of these"), (None, "and one more of these")]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=str) == [(7, 7), (9, 9), (None, 7), (None, None), (None, None)]
+    named = near_duplicate_components(spark.createDataFrame([("b", "x y z"), ("a", "x y z"), ("c", "")], "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in named) == [("a", "a"), ("b", "a"), ("c", "c")]

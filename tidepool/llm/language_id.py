@@ -20,7 +20,6 @@ from tidepool.llm.textarrays import letter_mask, lowered_buffers
 from tidepool.session import ship_code
 
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_CHARS = 20_000
 BINS = 1 << 14
 AMBIGUOUS_BELOW = 0.75
 UNKNOWN = "und"
@@ -55,23 +54,40 @@ def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(three), mixed(four)
 
 
+def _profile(text: str) -> np.ndarray:
+    data = np.frombuffer(text.lower().encode() + b" ", dtype=np.uint8)
+    counts = sum(np.bincount(g, minlength=BINS) for g in _grams(data)).astype(np.float32)
+    return counts / np.sqrt((counts ** 2).sum())
+
+
+def training_profiles(text: str) -> np.ndarray:
+    """Shares of n-grams in the whole text and in its beginning, since short texts must be told apart as well."""
+    return np.stack((_profile(text), _profile(text[:60])))
+
+
 class LanguageModel:
     """Binary n-gram classifiers for the bits of the languages' codewords."""
 
     def __init__(self, texts: list[str], labels: list[str]):
+        self._fit([training_profiles(text) for text in texts], labels)
+
+    @classmethod
+    def from_profiles(cls, profiles: list[np.ndarray], labels: list[str]) -> LanguageModel:
+        """A model of texts of which only the :func:`training_profiles` are at hand."""
+        model = cls.__new__(cls)
+        model._fit(profiles, labels)
+        return model
+
+    def _fit(self, profiles: list[np.ndarray], labels: list[str]) -> None:
         self.languages = sorted(set(labels))
         if not self.languages:
             return
         self.code = codewords(len(self.languages))
-        rows, target = [], []
-        for text, label in zip(texts, labels):
-            for part in (text, text[:60]):  # short texts must be told apart as well
-                rows.append(self._profile(part))
-                target.append(self.languages.index(label))
-        x, y = np.array(rows, dtype=np.float32), self.code[np.array(target)]
+        target = np.repeat([self.languages.index(label) for label in labels], 2)
+        x, y = np.concatenate(profiles), self.code[target]
         self.weights = np.zeros((BINS, self.code.shape[1]), dtype=np.float32)
         self.bias = np.zeros(self.code.shape[1], dtype=np.float32)
-        share = (1 / np.bincount(target, minlength=len(self.languages)))[np.array(target), None].astype(np.float32)
+        share = (1 / np.bincount(target, minlength=len(self.languages)))[target, None].astype(np.float32)
         momentum = np.zeros_like(self.weights)
         for _ in range(60):  # logistic regression on each bit, languages weighted alike
             slope = -y / (1 + np.exp(np.clip(y * (x @ self.weights + self.bias), -30, 30))) * share / len(self.languages)
@@ -81,12 +97,6 @@ class LanguageModel:
         right = (np.sign(x @ self.weights + self.bias) == y).mean(0)
         self.trust = np.maximum(right - 0.5, 0.01) / np.maximum(right - 0.5, 0.01).sum()
 
-    @staticmethod
-    def _profile(text: str) -> np.ndarray:
-        data = np.frombuffer(text.lower().encode() + b" ", dtype=np.uint8)
-        counts = sum(np.bincount(g, minlength=BINS) for g in _grams(data)).astype(np.float32)
-        return counts / np.sqrt((counts ** 2).sum())
-
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """lang_pred, score (0 to 1) and ambiguous for each text."""
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
@@ -108,13 +118,15 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``per_language`` texts of each language, cut to SAMPLE_CHARS for fitting only.
+    """Fit on at most ``per_language`` texts of each language, those with the smallest hashes.
 
-    The sample is the texts with the smallest hashes.  Each language is counted
-    first, so a share of its rows close to the bound is read.
+    Each language is counted first, so a share of its rows close to the bound
+    is read.  Texts are counted whole in tasks, and only their n-gram counts,
+    of bounded size, are collected.
     """
+    ship_code(labelled.sparkSession)
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(F.col(text_col))) > 0)).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     chosen = None
     for lang, count in sorted(counts.items()):
@@ -122,13 +134,27 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         top = min(int(2**64 * min(1.0, 2 * per_language / count)) - 2**63, 2**63 - 1)
         part = (F.col("lang") == lang) & (F.col("h") <= top)
         chosen = part if chosen is None else chosen | part
-    sample = rows.where(chosen).orderBy("h", "lang", "text").limit(2 * per_language * len(counts)).collect() if counts else []
-    kept, seen = [], dict.fromkeys(counts, 0)
-    for r in sample:
-        if seen[r["lang"]] < per_language:
-            seen[r["lang"]] += 1
-            kept.append(r)
-    return LanguageModel([r["text"] for r in kept], [r["lang"] for r in kept])
+
+    @F.pandas_udf("bins binary, shares binary")
+    def sparse(texts: pd.Series) -> pd.DataFrame:
+        held = []
+        for text in texts:
+            shares = training_profiles(text).ravel()
+            bins = np.flatnonzero(shares).astype(np.int32)
+            held.append((bins.tobytes(), shares[bins].tobytes()))
+        return pd.DataFrame(held, columns=["bins", "shares"])
+
+    sample = (rows.where(chosen).select("lang", "h", sparse("text").alias("grams")).orderBy("h", "lang", "grams.bins")
+              .limit(2 * per_language * len(counts)).collect() if counts else [])
+    profiles, labels, seen = [], [], dict.fromkeys(counts, 0)
+    for lang, _, grams in sample:
+        if seen[lang] < per_language:
+            seen[lang] += 1
+            profile = np.zeros(2 * BINS, dtype=np.float32)
+            profile[np.frombuffer(grams["bins"], np.int32)] = np.frombuffer(grams["shares"], np.float32)
+            profiles.append(profile.reshape(2, BINS))
+            labels.append(lang)
+    return LanguageModel.from_profiles(profiles, labels)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -13,7 +13,9 @@ are compared code by code only when they share a top segment and their
 patterns differ in at most d common bits; otherwise the whole group is pruned.
 
 Null and empty texts have fingerprint zero and are linked like any others.
-Only the id and text columns are read, so other columns may have any name.
+Documents without id are linked too; a component in which none has an id has
+no name.  Only the id and text columns are read, so other columns may have any
+name.
 """
 
 from __future__ import annotations
@@ -176,9 +178,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
     coded = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("code")), "simhash")
-    codes = materialize(coded.groupBy("code").agg(F.min("id").alias("node")), "simhash-codes")
+    # Codes stand for themselves in the search, since they are never null.
+    codes = materialize(coded.groupBy("code").agg(F.min("id").alias("first_id")).withColumn("node", F.col("code")), "simhash-codes")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (codes.mapInPandas(_orders(max_bits), "segment_order int, node long, sort_key long")
+    ordered = (codes.select("code", "node").mapInPandas(_orders(max_bits), "segment_order int, node long, sort_key long")
                .repartitionByRange(parts, "segment_order", "sort_key")
                .sortWithinPartitions("segment_order", "sort_key"))
     leaves = materialize(ordered.mapInPandas(
@@ -193,7 +196,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     across = (border.join(right, ["segment_order", "segment"]).where("leaf < other")
               .select("keys", "nodes", "other_keys", "other_nodes").mapInPandas(_search(max_bits), edge))
     components = connected_components(inside.unionByName(across))
-    labels = codes.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    grouped = codes.join(components, "node", "left").select("code", "first_id", F.coalesce("component", "node").alias("component"))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labels = grouped.join(names, "component").select("code", "component_id")
     return coded.join(labels, "code").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
 
