@@ -69,22 +69,22 @@ class LanguageModel:
     """Binary n-gram classifiers for the bits of the languages' codewords."""
 
     def __init__(self, texts: list[str], labels: list[str]):
-        self._fit([training_profiles(text) for text in texts], labels)
+        self._fit(np.array([training_profiles(text) for text in texts]), labels)
 
     @classmethod
-    def from_profiles(cls, profiles: list[np.ndarray], labels: list[str]) -> LanguageModel:
+    def from_profiles(cls, profiles: np.ndarray, labels: list[str]) -> LanguageModel:
         """A model of texts of which only the :func:`training_profiles` are at hand."""
         model = cls.__new__(cls)
         model._fit(profiles, labels)
         return model
 
-    def _fit(self, profiles: list[np.ndarray], labels: list[str]) -> None:
+    def _fit(self, profiles: np.ndarray, labels: list[str]) -> None:
         self.languages = sorted(set(labels))
         if not self.languages:
             return
         self.code = codewords(len(self.languages))
         target = np.repeat([self.languages.index(label) for label in labels], 2)
-        x, y = np.concatenate(profiles), self.code[target]
+        x, y = profiles.reshape(-1, BINS), self.code[target]
         self.weights = np.zeros((BINS, self.code.shape[1]), dtype=np.float32)
         self.bias = np.zeros(self.code.shape[1], dtype=np.float32)
         share = (1 / np.bincount(target, minlength=len(self.languages)))[target, None].astype(np.float32)
@@ -146,15 +146,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     sample = (rows.where(chosen).select("lang", "h", sparse("text").alias("grams")).orderBy("h", "lang", "grams.bins")
               .limit(2 * per_language * len(counts)).collect() if counts else [])
-    profiles, labels, seen = [], [], dict.fromkeys(counts, 0)
-    for lang, _, grams in sample:
-        if seen[lang] < per_language:
-            seen[lang] += 1
-            profile = np.zeros(2 * BINS, dtype=np.float32)
-            profile[np.frombuffer(grams["bins"], np.int32)] = np.frombuffer(grams["shares"], np.float32)
-            profiles.append(profile.reshape(2, BINS))
-            labels.append(lang)
-    return LanguageModel.from_profiles(profiles, labels)
+    kept, seen = [], dict.fromkeys(counts, 0)
+    for row in sample:
+        if seen[row["lang"]] < per_language:
+            seen[row["lang"]] += 1
+            kept.append(row)
+    profiles = np.zeros((len(kept), 2 * BINS), dtype=np.float32)
+    for profile, row in zip(profiles, kept):
+        profile[np.frombuffer(row["grams"]["bins"], np.int32)] = np.frombuffer(row["grams"]["shares"], np.float32)
+    return LanguageModel.from_profiles(profiles, [row["lang"] for row in kept])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
