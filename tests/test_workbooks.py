@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from tidepool.sources.workbooks import repaired_headers, scan_workbooks
+from tidepool.sources.workbooks import repaired_headers, scan_workbooks, workbook_cells_value
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -62,3 +62,22 @@ def test_repair_rule_matches_worked_example(spark):
                                   "file string, row int, col int, value string")
     names = {r.col: r.name for r in repaired_headers(cells, first_pair_col=6).where(F.col("col") >= 6).collect()}
     assert [names[c] for c in range(6, 11)] == ["g1_Allele1", "g1_Allele2", "skip_1", "g2_Allele1", "g2_Allele2"]
+
+
+def test_a_workbook_that_breaks_off_gives_no_rows(spark):
+    folder = tempfile.mkdtemp(prefix="wb-")
+    _workbook(os.path.join(folder, "good.xlsx"), {"Data": [["id", "g1", ""], ["S1", "A", "G"]]})
+    with zipfile.ZipFile(os.path.join(folder, "good.xlsx")) as good, zipfile.ZipFile(os.path.join(folder, "short.xlsx"), "w") as short:
+        for name in good.namelist():  # deliberately corrupted: the sheet ends after its rows
+            short.writestr(name, good.read(name).replace(b"</sheetData></worksheet>", b""))
+    wide, rejects = scan_workbooks(spark, f"{folder}/*.xlsx", sheet="Data", first_pair_col=2)
+    assert [os.path.basename(r.file) for r in rejects.collect()] == ["short.xlsx"]
+    assert [(os.path.basename(r.file), r.id) for r in wide.collect()] == [("good.xlsx", "S1")]
+
+
+def test_cells_are_read_one_after_the_other():
+    folder = tempfile.mkdtemp(prefix="wb-")
+    _workbook(os.path.join(folder, "a.xlsx"), {"Data": [["id"], ["S1"]]})
+    with open(os.path.join(folder, "a.xlsx"), "rb") as fh:
+        cells = workbook_cells_value("a", fh.read(), "Data")
+    assert next(cells) == ("a", 1, 1, "id") and list(cells) == [("a", 2, 1, "S1")]
