@@ -5,12 +5,13 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.llm.html_extraction import main_text, minimum_cut
 from tidepool.llm.language_id import LanguageModel, codewords, fit_languages
 from tidepool.llm.pii_surrogates import replace_personal_data
 from tidepool.llm.topk_search import nearest_vectors
-from tidepool.llm.toxicity import ToxicityModel
+from tidepool.llm.toxicity import ToxicityModel, fit_toxicity
 
 # Invented languages: each has its own syllables.
 SYLLABLES = {"aa": ["ba", "ko", "mi", "tu"], "bb": ["sch", "ein", "ung", "ter"], "cc": ["eau", "oui", "les", "ent"]}
@@ -51,6 +52,19 @@ def test_toxicity_held_out_accuracy():
     assert ToxicityModel(["a", "b"], [1, 1]).score(["x", None]).tolist() == [1.0, 1.0]
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """"blarg" and "zonk" are made-up insults; the second stands only in the 400 texts whose ids have the largest hashes."""
+    rng = random.Random(9)
+    ids = [r["id"] for r in spark.range(2900).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, f"{made_up(rng, 'aa', 4)} {'blarg' if n < 2500 else 'zonk'} {made_up(rng, 'aa', 4)}", 1) for n, i in enumerate(ids)]
+    rows += [(i, made_up(rng, "aa", 9), 0) for i in range(2900, 5800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    texts = [made_up(rng, "aa", 8) for _ in range(50)]
+    assert (model.score([f"{t} zonk" for t in texts]) >= 0.5).mean() >= 0.9
+    assert (model.score(texts) < 0.5).mean() >= 0.9
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(8)
     for _ in range(200):
