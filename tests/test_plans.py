@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tidepool.plans import catalog, people, portal, publications, taxonomy, telemetry
+from tidepool.sinks.objects import write_folders
 
 EXPRESSION_ONLY = {
     "publication_reference_fields": publications.publication_reference_fields_job,
@@ -52,3 +53,12 @@ def test_udf_jobs_use_arrow_batches(spark, sf0001, capsys, name):
     assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_folder_that_cannot_be_written_does_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "person=2").write_text("a file in the place of the folder")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (1, "d")], "person long, identifier string")
+    outcomes = {r["person"]: r["error"] for r in write_folders(rows, "person", str(tmp_path)).collect()}
+    assert outcomes.keys() == {1, 2, 3} and [p for p, error in outcomes.items() if error] == [2]
+    stored = [spark.read.parquet(f"{tmp_path}/person={p}").collect() for p in (1, 3)]
+    assert [sorted(r["identifier"] for r in folder) for folder in stored] == [["a", "d"], ["c"]]

@@ -8,7 +8,7 @@ from tidepool.operators import people
 from tidepool.operators.publications import current_records
 from tidepool.operators.sync_plans import plan_newer_copy
 from tidepool.session import materialize, new_run_dir
-from tidepool.sinks.keyed import clustered
+from tidepool.sinks.objects import write_folders
 from tidepool.sinks.versioned import mark_successful_run
 from tidepool.sources.tables import read_table
 
@@ -53,10 +53,8 @@ def person_id_coverage_job(spark, tables):
 
 
 def publications_per_person_job(spark, tables):
-    """Publication sets per person, written as one folder per person id and read back."""
+    """Publication sets per person, written as one folder per person id; those of persons whose folder was written."""
     current = current_records(read_table(spark, tables, "publications"), ["contributors"])
-    pairs = people.publications_per_person(_employees(spark, tables), current)
-    root = new_run_dir(spark, "publications_per_person")
-    clustered(pairs, ["person_id"], ["identifier"]).write.partitionBy("person_id").parquet(root)
-    return spark.read.schema("identifier string, person_id bigint").parquet(root).select(
-        "person_id", "identifier")
+    pairs = materialize(people.publications_per_person(_employees(spark, tables), current), "person_publications")
+    written = write_folders(pairs, "person_id", new_run_dir(spark, "publications_per_person"))
+    return pairs.join(written.where("error IS NOT NULL"), "person_id", "left_anti").select("person_id", "identifier")
