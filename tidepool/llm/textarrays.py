@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 BUFFER_BYTES = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -72,15 +70,3 @@ def joined_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int) -
             held, size = [], 0
     if size:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
-@contextmanager
-def small_arrow_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Send long rows to Python workers in small batches, for what Spark runs inside the block."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

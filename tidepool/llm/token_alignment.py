@@ -31,8 +31,8 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.llm.textarrays import row_blocks, small_arrow_batches
-from tidepool.session import materialize, ship_code
+from tidepool.llm.textarrays import row_blocks
+from tidepool.session import materialize, ship_code, small_arrow_batches
 
 FIRST_FILE = "byte_bpe_50k.json"
 SECOND_FILE = "piece_bpe_32k.model"
