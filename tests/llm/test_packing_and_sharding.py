@@ -39,6 +39,15 @@ def test_control_characters_and_combining_marks_keep_their_ids(tokenizer_path):
         assert np.frombuffer(raw, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it(tokenizer_path):
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path), WordEncoder(tokenizer_path)
+    texts = ["Fish fish, fish. FISH!", "fish!? 3.5% (fish), a,b don't. it's;", "x\u0323, \u00b2. _. \u4e09: ..fish.. ,fish"]
+    ids = [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts[:1])]
+    assert set(encoder.ids) == {"fish", ",", ".", "!"}
+    ids += [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts[1:])]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_packing_round_trip(spark, tokenizer_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 3)], "doc_id long, text string, length string")
     rows = pack_documents(docs, tokenizer_path, sequence_tokens=64).collect()

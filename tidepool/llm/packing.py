@@ -19,6 +19,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
-MARKS = ".,!?;:*%$&#"
+# A mark after a letter or digit, which the tokenizer encodes apart from the word before it.
+MARK = re.compile(r"[.,!?;:*%$&#](?<=[^\W_].)")
 # A special token, which is matched before lower-casing, or characters that only Python takes for white space.
-NOT_BY_WORD = re.compile(r"<\||[\x1c-\x1f]")
+NOT_BY_WORD = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class WordEncoder:
@@ -59,14 +61,8 @@ class WordEncoder:
         """Encode new words; plain words go through the tokenizer as one text."""
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        marked = {}  # a word and the marks after it are encoded apart
-        for w in words:
-            if not w.isalpha() and (stem := w.rstrip(MARKS)).isalpha():
-                marked[w] = (stem, w[len(stem):])
-        parts = {part for pair in marked.values() for part in pair}
-        new = parts.union(words).difference(self.ids, marked)
-        plain = [w for w in new if w.isalpha()]
-        others = [w for w in new if not w.isalpha()]
+        plain = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
         if others:
             self._encode(others)
         for at in range(0, len(plain), 2000):
@@ -81,8 +77,6 @@ class WordEncoder:
             for word, end in zip(part, (4 * ends).tolist()):
                 self.ids[word] = raw[start:end]
                 start = end
-        for w, (stem, marks) in marked.items():
-            self.ids[w] = self.ids[stem] + self.ids[marks]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -94,8 +88,8 @@ class WordEncoder:
                 low = text if "Σ" in text or "İ" in text else text.lower()
                 # The tokenizer composes characters before it lower-cases them, which can give other ones.
                 composed = unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", low)
-                group.append(low.split() if composed and not NOT_BY_WORD.search(text) else text)
-            words = {w for item in group if isinstance(item, list) for w in item}
+                group.append(MARK.sub(r" \g<0>", low).split() if composed and not any(map(text.__contains__, NOT_BY_WORD)) else text)
+            words = set().union(*(item for item in group if isinstance(item, list)))
             new = words.difference(self.ids)
             if new:
                 self._learn(new if len(self.ids) <= CACHED_WORDS else words)
@@ -107,6 +101,12 @@ class WordEncoder:
                     yield b"".join(map(self.ids.__getitem__, item))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps the words of its earlier tasks."""
+    return WordEncoder(path)
+
+
 def packing_plan(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Shortest-pack-first over a length histogram.
 
@@ -157,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, ranks, task = WordEncoder(tokenizer_path), LocalRanks(sequence_tokens + 1), TaskContext.get().partitionId()
+        encoder, ranks, task = word_encoder(tokenizer_path), LocalRanks(sequence_tokens + 1), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc, raw in zip(batch["id"], encoder.encode(batch["text"].tolist())):
